@@ -109,13 +109,13 @@ PRODUCT_ATTRIBUTES = ("product_name", "category", "subcategory", "product_line",
 def attach_customers(fact: DataFrame, customers: DataFrame, columns=CUSTOMER_ATTRIBUTES) -> DataFrame:
     """Attach customer attributes by surrogate key (unique, so no line repeats)."""
     dim = customers.select(F.col("customer_key").alias("_ck"), *columns)
-    return left_join_on(fact, dim, F.col("customer_key"), F.col("_ck"))
+    return left_join_on(fact, dim, F.col("customer_key"), F.col("_ck")).drop("_ck")
 
 
 def attach_products(fact: DataFrame, products: DataFrame, columns=PRODUCT_ATTRIBUTES) -> DataFrame:
     """Attach product attributes by surrogate key (unique, so no line repeats)."""
     dim = products.select(F.col("product_key").alias("_pk"), *columns)
-    return left_join_on(fact, dim, F.col("product_key"), F.col("_pk"))
+    return left_join_on(fact, dim, F.col("product_key"), F.col("_pk")).drop("_pk")
 
 
 def enrich_sales(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
