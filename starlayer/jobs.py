@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.plans import analytics, quality, reports, silver, star
+from starlayer.plans import analytics, learning, quality, reports, silver, star
 from starlayer.sources.extracts import read_source, read_sources
 
 
@@ -279,3 +279,13 @@ def check_unmatched_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_code_values(spark: SparkSession, root: str) -> DataFrame:
     return quality.profile_code_values(silver_tables(spark, root))
+
+
+# Learned customer analytics.
+
+def customer_rfm_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learning.customer_rfm_clusters(gold(spark, root).fact_sales)
+
+
+def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    return learning.churn_risk_scores(gold(spark, root).fact_sales)

@@ -20,15 +20,10 @@ from starlayer.functions.text import (COUNTRY_ALIASES, GENDER_ALIASES, GENDER_CO
 from starlayer.operators.ranking import latest_per_key, rebuild_validity
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """Newest record per customer id, with trimmed names and decoded codes.
-
-    Records without an id are dropped. Among several records of one id the
-    latest create date wins and a missing date loses. The customer number
-    is kept as sent (untrimmed): it is the key the ERP tables match on.
-    """
-    newest = latest_per_key(raw.filter(F.col("cst_id").isNotNull()), ["cst_id"], "cst_create_date")
-    return newest.select(
+def customer_records(raw: DataFrame) -> DataFrame:
+    """Row-by-row cleansing of customer records: ids kept, names trimmed,
+    codes decoded. Records without an id are dropped; nothing is deduplicated."""
+    return raw.filter(F.col("cst_id").isNotNull()).select(
         F.col("cst_id").cast("long").alias("cst_id"),
         "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -39,6 +34,26 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     )
 
 
+def newest_customers(records: DataFrame) -> DataFrame:
+    """The newest cleansed record per customer id; a missing create date loses.
+
+    Ties are broken on the cleansed values, so picking the newest of
+    already-picked rows plus new records gives the same row as picking
+    from all records at once (merges and streams rely on this).
+    """
+    return latest_per_key(records, ["cst_id"], "cst_create_date").select(*records.columns)
+
+
+def clean_customers(raw: DataFrame) -> DataFrame:
+    """Newest record per customer id, with trimmed names and decoded codes.
+
+    Records without an id are dropped. Among several records of one id the
+    latest create date wins and a missing date loses. The customer number
+    is kept as sent (untrimmed): it is the key the ERP tables match on.
+    """
+    return newest_customers(customer_records(raw))
+
+
 def clean_products(raw: DataFrame, category_chars: int = 5, number_from: int = 7,
                    missing_cost: int = 0) -> DataFrame:
     """Split the product key, fill missing cost, decode the line, rebuild end dates.
@@ -64,7 +79,7 @@ def clean_products(raw: DataFrame, category_chars: int = 5, number_from: int = 7
                           "prd_start_dt", "prd_end_dt")
 
 
-def clean_sales(raw: DataFrame, price_as_written: bool = False) -> DataFrame:
+def clean_sales(raw: DataFrame, price_as_written: bool = False, carry: tuple = ()) -> DataFrame:
     """Parse the integer dates and repair amount and price; no line is dropped.
 
     Every rule reads the raw values of the same line, in one projection.
@@ -72,7 +87,8 @@ def clean_sales(raw: DataFrame, price_as_written: bool = False) -> DataFrame:
     not positive, or disagrees with that product. A missing or non-positive
     price becomes raw amount divided by quantity, truncated. By default a
     valid price is kept; ``price_as_written=True`` reproduces the original
-    rule that replaces a valid price with the raw amount.
+    rule that replaces a valid price with the raw amount. ``carry`` adds
+    extra columns (computed from the raw line) after the silver ones.
     """
     sales = F.col("sls_sales").cast("long")
     qty = F.col("sls_quantity").cast("long")
@@ -94,6 +110,7 @@ def clean_sales(raw: DataFrame, price_as_written: bool = False) -> DataFrame:
         repaired_sales.alias("sls_sales"),
         F.col("sls_quantity").cast("int").alias("sls_quantity"),
         repaired_price.alias("sls_price"),
+        *carry,
     )
 
 

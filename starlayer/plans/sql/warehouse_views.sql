@@ -1,21 +1,23 @@
 -- Silver and gold relations over the six extracts, as DuckDB common table
 -- expressions. Every query file in this folder reads these names.
 silver_customers AS (
-  SELECT cst_id, cst_key,
-         trim(cst_firstname, ' ') AS cst_firstname,
-         trim(cst_lastname, ' ') AS cst_lastname,
-         CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married'
-              ELSE 'n/a' END AS cst_marital_status,
-         CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male'
-              ELSE 'n/a' END AS cst_gndr,
-         cst_create_date
+  SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date
   FROM (
     SELECT *, row_number() OVER (
              PARTITION BY cst_id
              ORDER BY cst_create_date DESC NULLS LAST, cst_key NULLS FIRST, cst_firstname NULLS FIRST,
                       cst_lastname NULLS FIRST, cst_marital_status NULLS FIRST, cst_gndr NULLS FIRST) AS rn
-    FROM crm_cust_info
-    WHERE cst_id IS NOT NULL)
+    FROM (
+      SELECT cst_id, cst_key,
+             trim(cst_firstname, ' ') AS cst_firstname,
+             trim(cst_lastname, ' ') AS cst_lastname,
+             CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married'
+                  ELSE 'n/a' END AS cst_marital_status,
+             CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male'
+                  ELSE 'n/a' END AS cst_gndr,
+             cst_create_date
+      FROM crm_cust_info
+      WHERE cst_id IS NOT NULL))
   WHERE rn = 1
 ),
 silver_products_staged AS (
