@@ -3,10 +3,13 @@
 Every join of the warehouse is a left outer equi-join: unmatched lines
 stay, and a key matching several rows repeats the line once per match.
 Dimensions grow with the data, so no side is broadcast unless its size was
-checked. Lines whose key is NULL can never match; they get a spread-out
-salt so they do not all land in one shuffle partition, and adaptive
-execution splits any remaining hot key (one product holds a large share
-of all sales lines).
+checked; Spark broadcasts on its own only below its runtime size limit.
+A hot key (one product holds a large share of all sales lines, and all
+unknown or missing keys share one value) makes one shuffle partition far
+larger than the rest; adaptive execution splits such a partition of the
+sales side into several tasks, each joined with a copy of the matching
+dimension rows. The join key is an expression over the key column alone,
+so the scans below still read only the columns the query needs.
 """
 
 from __future__ import annotations
@@ -14,9 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Number of shuffle buckets that lines with a NULL join key are spread over.
-NULL_KEY_SPREAD = 1024
-
 
 def left_join_on(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
     """Left outer join on ``left_key = right_key``; NULL never matches.
@@ -24,12 +24,9 @@ def left_join_on(left: DataFrame, right: DataFrame, left_key: Column, right_key:
     Right rows whose key is NULL are dropped before the shuffle since they
     cannot match. The two key expressions are not kept in the output.
     """
-    spread = F.when(left_key.isNull(),
-                    1 + F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SPREAD)))
-    lhs = left.withColumns({"_jk": left_key, "_js": F.coalesce(spread, F.lit(0).cast("long"))})
-    rhs = (right.withColumn("_jk", right_key).filter(F.col("_jk").isNotNull())
-           .withColumn("_js", F.lit(0).cast("long")))
-    return lhs.join(rhs, ["_jk", "_js"], "left").drop("_jk", "_js")
+    lhs = left.withColumn("_jk", left_key)
+    rhs = right.withColumn("_jk", right_key).filter(F.col("_jk").isNotNull())
+    return lhs.join(rhs, "_jk", "left").drop("_jk")
 
 
 def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
