@@ -30,11 +30,16 @@ def int_to_date(c: Column | str) -> Column:
     """A ``yyyyMMdd`` integer as a date.
 
     NULL when the value is NULL, not positive, not exactly 8 digits, or
-    names no real day (30 February, day 99).
+    names no real day (30 February, day 99). Computed with integer
+    arithmetic rather than by formatting and parsing text.
     """
-    col = _c(c)
-    text = col.cast("string")
-    return F.when((col > 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
+    v = _c(c).cast("int")
+    year = F.floor(v / 10000).cast("int")
+    month = (F.floor(v / 100) % 100).cast("int")
+    day = (v % 100).cast("int")
+    valid = (v.between(10000101, 99991231) & month.between(1, 12) & (day >= 1)
+             & (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))))
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def months_crossed(start: Column | str, end: Column | str) -> Column:

@@ -40,44 +40,70 @@ def rebuild_validity(df: DataFrame, key: str, start: str, end: str) -> DataFrame
     return df.withColumn(end, F.date_sub(F.lead(start).over(w), 1))
 
 
+def _sorted_partitions(df: DataFrame, keys: list[Column]) -> DataFrame:
+    """Range-partition and sort ``df`` on ``keys``, pinned by a reliable checkpoint.
+
+    The checkpoint fixes which rows sit in which partition, and in what
+    order, so every later read sees the same layout even if tasks are
+    retried or executors are lost.
+    """
+    shared_dir(df.sparkSession)
+    return df.orderBy(*keys).checkpoint(eager=True)
+
+
+def _partition_stats(ranged: DataFrame, sums: dict[str, str]) -> list[tuple[int, list[int]]]:
+    """Rows (and value sums) of every partition before it, one entry per partition.
+
+    One small row per partition reaches the driver, however large the data.
+    """
+    n = ranged.rdd.getNumPartitions()
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.coalesce(F.sum(v), F.lit(0)).alias(o) for o, v in sums.items()]
+    per_part = {r["_p"]: [r["_rows"], *[r[o] for o in sums]]
+                for r in ranged.groupBy(F.spark_partition_id().alias("_p")).agg(*aggs).collect()}
+    totals, before = [0] * (1 + len(sums)), []
+    for p in range(n):
+        before.append((p, list(totals)))
+        totals = [a + b for a, b in zip(totals, per_part.get(p, [0] * len(totals)))]
+    return before
+
+
 def global_sequence(df: DataFrame, order: list[str], name: str,
                     running: dict[str, str] | None = None) -> DataFrame:
     """Number rows 1..N in ascending ``order`` (NULL first) across the cluster.
 
     A plain ``row_number()`` over an unpartitioned window pulls every row
-    into one task. Instead the rows are range-partitioned on the full sort
-    key, the partition id is pinned by a reliable checkpoint in the shared
-    folder (so a retried task can never move a row to another range), and
-    each partition adds the row count of all partitions before it. That
-    offset table has one row per partition, which bounds its broadcast.
+    into one task. Instead the rows are range-partitioned and sorted on the
+    full sort key and pinned in the shared folder; each row's number is the
+    row count of all earlier partitions plus its position in its own
+    partition, read from ``monotonically_increasing_id`` (partition index in
+    the upper bits, position in the lower 33). That is a narrow projection:
+    reusing the numbered rows never shuffles or sorts again.
 
     ``running`` maps output names to value columns whose running sum, in
-    the same order, is added alongside the number.
+    the same order, is added alongside the number (one window per
+    partition of the pinned rows).
     """
     running = running or {}
-    shared_dir(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in order] + _tiebreak(df, order)
-    ranged = df.orderBy(*keys).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-
-    stats = ranged.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.coalesce(F.sum(v), F.lit(0)).alias(f"_sum_{out}") for out, v in running.items()])
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select(
-        "_part",
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
-        *[F.coalesce(F.sum(f"_sum_{out}").over(before), F.lit(0)).alias(f"_before_{out}")
-          for out in running])
-
-    within = Window.partitionBy("_part").orderBy(*keys)
-    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = ranged.join(F.broadcast(offsets), "_part")
-    out = out.withColumn(name, (F.row_number().over(within) + F.col("_rows_before")).cast("long"))
-    for col_name, value in running.items():
-        out = out.withColumn(col_name, (F.coalesce(F.sum(value).over(upto), F.lit(0))
-                                        + F.col(f"_before_{col_name}")).cast("long"))
-    helper = ["_part", "_rows_before"] + [f"_before_{c}" for c in running]
-    return out.drop(*helper)
+    ranged = _sorted_partitions(df, keys)
+    before = _partition_stats(ranged, running)
+    mono = ranged.withColumn("_m", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_m"), 33).cast("int")
+    position = F.col("_m").bitwiseAND(F.lit((1 << 33) - 1))
+
+    def offset(i: int) -> Column:
+        return F.element_at(F.array(*[F.lit(b[1][i]).cast("long") for b in before]), part + 1)
+
+    out = mono.withColumn(name, offset(0) + position + 1)
+    if running:
+        out = out.withColumn("_p", part)
+        upto = (Window.partitionBy("_p").orderBy(*keys)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        for i, (col_name, value) in enumerate(running.items(), start=1):
+            out = out.withColumn(col_name, (F.coalesce(F.sum(value).over(upto), F.lit(0))
+                                            + offset(i)).cast("long"))
+        out = out.drop("_p")
+    return out.drop("_m")
 
 
 def surrogate_key(df: DataFrame, order: list[str], name: str) -> DataFrame:

@@ -15,13 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions.text import NOT_AVAILABLE, match_key
-from starlayer.operators.joins import left_join_on, sized_broadcast
+from starlayer.operators.joins import left_join_on
 from starlayer.operators.ranking import surrogate_key
 
-# Category rows are few and fixed; above this many they are joined by shuffle.
-CATEGORY_BROADCAST_ROWS = 100_000
-
-
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension: silver customers with ERP birthdate, gender and country.
 
@@ -58,10 +54,11 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension: current versions with their category and subcategory.
 
     Products whose category id has no category row keep NULL category
-    columns. Keys are numbered by start date, then product number.
+    columns. Keys are numbered by start date, then product number. The
+    category table is small and fixed, so Spark broadcasts it by its own
+    size check; were it ever large, the same plan joins by shuffle.
     """
-    cats = sized_broadcast(categories.select(F.col("id").alias("_cat_id"), "cat", "subcat",
-                                             "maintenance"), CATEGORY_BROADCAST_ROWS)
+    cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     joined = left_join_on(current_products(products), cats, match_key("cat_id"), match_key("_cat_id"))
     conformed = joined.select(
         F.col("prd_id").alias("product_id"),

@@ -38,14 +38,13 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one Parquet extract and conform it to the declared schema.
+    """Read one Parquet extract with the declared schema.
 
-    Columns are selected by name and cast to the declared type, so a file
-    with extra columns or a narrower integer type still loads as bronze.
+    Columns bind by name; extra columns in the file are ignored and a
+    narrower integer type is widened. A column of an incompatible type
+    fails the read.
     """
-    schema = bronze_schema(table)
-    raw = spark.read.parquet(path)
-    return raw.select([raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(bronze_schema(table)).parquet(path)
 
 
 def extract_path(root: str, table: str, fmt: str = "parquet") -> str:

@@ -68,7 +68,7 @@ def test_month_and_year_boundaries(spark):
     df = spark.createDataFrame([(dt.date(2020, 1, 31), dt.date(2020, 2, 1)),
                                 (dt.date(2020, 12, 31), dt.date(2021, 1, 1))], "a date, b date")
     got = df.select(dates.months_crossed("a", "b"), dates.years_crossed("a", "b")).collect()
-    assert [tuple(r) for r in got] == [(1, 0), (12, 1)]
+    assert [tuple(r) for r in got] == [(1, 0), (1, 1)]
 
 
 def test_bands(spark):
