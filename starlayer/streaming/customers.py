@@ -21,6 +21,7 @@ from starlayer.streaming.sales import _run, read_landing
 def ensure_customer_table(warehouse: Warehouse, layer: str = "silver", table: str = "crm_cust_info") -> None:
     """Create the silver customer table empty if it does not exist yet."""
     spark = warehouse.spark
+    warehouse.create_layers((layer,))
     # Appending no rows creates the table folder when absent and changes nothing otherwise.
     empty = customer_records(spark.createDataFrame([], bronze_schema("crm_cust_info")))
     empty.write.mode("append").parquet(warehouse.path(layer, table))
