@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlayer.session import shared_dir
+from starlayer.session import fresh_dir, shared_dir
 
 
 def _tiebreak(df: DataFrame, used: list[str]) -> list[Column]:
@@ -41,29 +41,41 @@ def rebuild_validity(df: DataFrame, key: str, start: str, end: str) -> DataFrame
 
 
 def _sorted_partitions(df: DataFrame, keys: list[Column]) -> DataFrame:
-    """Range-partition and sort ``df`` on ``keys``, pinned by a reliable checkpoint.
-
-    The checkpoint fixes which rows sit in which partition, and in what
-    order, so every later read sees the same layout even if tasks are
-    retried or executors are lost.
+    """Range-partition and sort ``df`` on ``keys`` and write it once to the
+    shared folder, with each row's partition (``_part``) and position in
+    that partition (``_pos``) stored beside it.
+
+    Storing both fixes every row's place for good: later reads may split
+    or merge files freely, and a lost executor cannot move a row. Within a
+    partition the order is total (all columns break ties), so a retried
+    write task reproduces the same positions.
     """
-    shared_dir(df.sparkSession)
-    return df.orderBy(*keys).checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "sequence")
+    mono = F.monotonically_increasing_id()
+    (df.orderBy(*keys)
+     .select("*", F.shiftright(mono, 33).cast("int").alias("_part"),
+             mono.bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"))
+     .write.mode("errorifexists").parquet(path))
+    return spark.read.parquet(path)
 
 
-def _partition_stats(ranged: DataFrame, sums: dict[str, str]) -> list[tuple[int, list[int]]]:
-    """Rows (and value sums) of every partition before it, one entry per partition.
+def _partition_offsets(ranged: DataFrame, sums: dict[str, str]) -> list[list[int]]:
+    """Per partition: rows (and value sums) in all partitions before it.
 
-    One small row per partition reaches the driver, however large the data.
+    One small row per partition reaches the driver, however large the
+    data; the offsets then travel inside the plan as literal arrays.
     """
-    n = ranged.rdd.getNumPartitions()
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.coalesce(F.sum(v), F.lit(0)).alias(o) for o, v in sums.items()]
-    per_part = {r["_p"]: [r["_rows"], *[r[o] for o in sums]]
-                for r in ranged.groupBy(F.spark_partition_id().alias("_p")).agg(*aggs).collect()}
-    totals, before = [0] * (1 + len(sums)), []
-    for p in range(n):
-        before.append((p, list(totals)))
-        totals = [a + b for a, b in zip(totals, per_part.get(p, [0] * len(totals)))]
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.coalesce(F.sum(v), F.lit(0)).alias(o)
+                                                 for o, v in sums.items()]
+    per_part = {r["_part"]: [r["_rows"], *[r[o] for o in sums]]
+                for r in ranged.groupBy("_part").agg(*aggs).collect()}
+    width = 1 + len(sums)
+    parts = max(per_part, default=-1) + 1
+    totals, before = [0] * width, []
+    for p in range(parts):
+        before.append(list(totals))
+        totals = [a + b for a, b in zip(totals, per_part.get(p, [0] * width))]
     return before
 
 
@@ -73,37 +85,33 @@ def global_sequence(df: DataFrame, order: list[str], name: str,
 
     A plain ``row_number()`` over an unpartitioned window pulls every row
     into one task. Instead the rows are range-partitioned and sorted on the
-    full sort key and pinned in the shared folder; each row's number is the
-    row count of all earlier partitions plus its position in its own
-    partition, read from ``monotonically_increasing_id`` (partition index in
-    the upper bits, position in the lower 33). That is a narrow projection:
-    reusing the numbered rows never shuffles or sorts again.
+    full sort key and written once with their partition and position; a
+    row's number is the row count of all earlier partitions plus its
+    position. Numbering is then a narrow projection, so reusing the
+    numbered rows never shuffles or sorts again.
 
     ``running`` maps output names to value columns whose running sum, in
     the same order, is added alongside the number (one window per
-    partition of the pinned rows).
+    partition of the written rows).
     """
     running = running or {}
+    shared_dir(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in order] + _tiebreak(df, order)
     ranged = _sorted_partitions(df, keys)
-    before = _partition_stats(ranged, running)
-    mono = ranged.withColumn("_m", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_m"), 33).cast("int")
-    position = F.col("_m").bitwiseAND(F.lit((1 << 33) - 1))
+    before = _partition_offsets(ranged, running)
 
     def offset(i: int) -> Column:
-        return F.element_at(F.array(*[F.lit(b[1][i]).cast("long") for b in before]), part + 1)
+        values = F.array(*[F.lit(b[i]).cast("long") for b in before])
+        return F.element_at(values, F.col("_part") + 1)
 
-    out = mono.withColumn(name, offset(0) + position + 1)
+    out = ranged.withColumn(name, offset(0) + F.col("_pos") + 1)
     if running:
-        out = out.withColumn("_p", part)
-        upto = (Window.partitionBy("_p").orderBy(*keys)
+        upto = (Window.partitionBy("_part").orderBy("_pos")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         for i, (col_name, value) in enumerate(running.items(), start=1):
             out = out.withColumn(col_name, (F.coalesce(F.sum(value).over(upto), F.lit(0))
                                             + offset(i)).cast("long"))
-        out = out.drop("_p")
-    return out.drop("_m")
+    return out.drop("_part", "_pos")
 
 
 def surrogate_key(df: DataFrame, order: list[str], name: str) -> DataFrame:
