@@ -58,9 +58,9 @@ def build_star_schema(warehouse: Warehouse) -> list[TableWrite]:
     exactly the surrogate keys that readers of the dimensions see.
     """
     s = warehouse.tables("silver", EXTRACTS)
-    customers = star.dim_customers(s["crm_cust_info"], s["erp_cust_info"], s["erp_loc_info"])
-    products = star.dim_products(s["crm_prd_info"], s["erp_px_category"])
-    audit = refresh_tables(warehouse, "gold", {"dim_customers": customers, "dim_products": products})
+    customers, products = star.build_dimensions(s)
+    audit = refresh_tables(warehouse, "gold", {"dim_customers": customers, "dim_products": products},
+                           concurrent=True)
     fact = star.fact_sales(s["crm_sales_details"], warehouse.table("gold", "dim_products"),
                            warehouse.table("gold", "dim_customers"))
     return audit + refresh_tables(warehouse, "gold", {"fact_sales": fact})
@@ -73,7 +73,7 @@ def refresh_reports(warehouse: Warehouse, as_of: dt.date | str | None = None,
     audit = refresh_tables(warehouse, "gold", {
         "report_customers": reports.report_customers(g["fact_sales"], g["dim_customers"], as_of),
         "report_products": reports.report_products(g["fact_sales"], g["dim_products"], as_of),
-    })
+    }, concurrent=True)
     customer_report = warehouse.table("gold", "report_customers")
     product_report = warehouse.table("gold", "report_products")
     return audit + refresh_tables(warehouse, "gold", {
@@ -81,7 +81,7 @@ def refresh_reports(warehouse: Warehouse, as_of: dt.date | str | None = None,
         "top_bottom_products": analytics.top_bottom_products(product_report, top_n),
         "product_share": analytics.product_share(product_report),
         "seasonal_sales": analytics.seasonal_sales(g["fact_sales"]),
-    })
+    }, concurrent=True)
 
 
 def run_quality_checks(warehouse: Warehouse, as_of: dt.date | str | None = None) -> list[TableWrite]:
@@ -95,7 +95,7 @@ def run_quality_checks(warehouse: Warehouse, as_of: dt.date | str | None = None)
     g = warehouse.tables("gold", GOLD_RELATIONS)
     stars = star.Star(g["dim_customers"], g["dim_products"], g["fact_sales"])
     checks = quality.quality_checks(bronze, s, stars, as_of)
-    audit = refresh_tables(warehouse, "quality", {name: rows for name, _, rows in checks})
+    audit = refresh_tables(warehouse, "quality", {name: rows for name, _, rows in checks}, concurrent=True)
     counts = {a.table_name: a.row_count for a in audit}
     summary_rows = [(name, table, counts[name], counts[name] == 0) for name, table, _ in checks]
     summary = warehouse.spark.createDataFrame(

@@ -9,6 +9,7 @@ reused by the fact and by every analysis that reads them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -133,9 +134,21 @@ class Star:
                 "fact_sales": self.fact_sales}
 
 
+def build_dimensions(silver: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Customer and product dimensions, numbered at the same time.
+
+    The two numberings are independent Spark jobs that each use few tasks,
+    so they are submitted from two driver threads and share the cluster.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(dim_customers, silver["crm_cust_info"], silver["erp_cust_info"],
+                                silver["erp_loc_info"])
+        products = pool.submit(dim_products, silver["crm_prd_info"], silver["erp_px_category"])
+        return customers.result(), products.result()
+
+
 def build_star(silver: dict[str, DataFrame]) -> Star:
     """Dimensions and fact from the six silver tables."""
-    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_info"], silver["erp_loc_info"])
-    products = dim_products(silver["crm_prd_info"], silver["erp_px_category"])
+    customers, products = build_dimensions(silver)
     fact = fact_sales(silver["crm_sales_details"], products, customers)
     return Star(customers, products, fact)

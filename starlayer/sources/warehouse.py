@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -76,21 +77,38 @@ class Warehouse:
         return {name: self.table(layer, name) for name in names}
 
 
-def refresh_tables(warehouse: Warehouse, layer: str, frames: dict[str, DataFrame]) -> list[TableWrite]:
-    """Full refresh of several tables in order, one audit row each.
+def _write(warehouse: Warehouse, layer: str, table: str, df: DataFrame) -> TableWrite:
+    start = time.monotonic()
+    try:
+        rows = warehouse.replace(layer, table, df)
+    except Exception as exc:
+        return TableWrite(layer, table, "failed", None, time.monotonic() - start, str(exc)[:2000])
+    return TableWrite(layer, table, "ok", rows, time.monotonic() - start)
 
-    The first failure is recorded with status ``failed``; the remaining
-    tables are not touched and ``LoadFailed`` is raised with the audit.
+
+def refresh_tables(warehouse: Warehouse, layer: str, frames: dict[str, DataFrame],
+                   concurrent: bool = False) -> list[TableWrite]:
+    """Full refresh of several tables, one audit row each, in the given order.
+
+    In order (the default), the first failure is recorded with status
+    ``failed``, the remaining tables are not touched, and ``LoadFailed`` is
+    raised with the audit. With ``concurrent=True`` independent tables are
+    written from several driver threads at once (their Spark jobs share
+    the cluster); every table is attempted and any failure then raises.
     """
-    audit: list[TableWrite] = []
-    for table, df in frames.items():
-        start = time.monotonic()
-        try:
-            rows = warehouse.replace(layer, table, df)
-        except Exception as exc:
-            audit.append(TableWrite(layer, table, "failed", None, time.monotonic() - start, str(exc)[:2000]))
-            raise LoadFailed(f"{layer}.{table} failed to load", audit) from exc
-        audit.append(TableWrite(layer, table, "ok", rows, time.monotonic() - start))
+    if not concurrent:
+        audit: list[TableWrite] = []
+        for table, df in frames.items():
+            audit.append(_write(warehouse, layer, table, df))
+            if audit[-1].status != "ok":
+                raise LoadFailed(f"{layer}.{table} failed to load", audit)
+        return audit
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(frames)))) as pool:
+        futures = [pool.submit(_write, warehouse, layer, t, df) for t, df in frames.items()]
+        audit = [f.result() for f in futures]
+    failed = [a.table_name for a in audit if a.status != "ok"]
+    if failed:
+        raise LoadFailed(f"{layer} tables failed to load: {', '.join(failed)}", audit)
     return audit
 
 
