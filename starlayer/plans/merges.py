@@ -5,6 +5,11 @@ the full cleansing, so a merged table equals a full rebuild). Sales lines
 merge by order number: an order the batch re-sends replaces all of that
 order's lines. Each batch carries an id, and a batch already recorded in
 the table's merge log is skipped, so re-applying a batch changes nothing.
+
+Both tables are stored in hash buckets of their merge key (an internal
+``_bucket`` partition column). An upsert reads only the buckets its batch
+touches and overwrites only those partitions, so its cost follows the
+batch, not the size of the table.
 """
 
 from __future__ import annotations
@@ -17,6 +22,28 @@ from starlayer.plans.silver import clean_sales, customer_records, newest_custome
 from starlayer.sources.warehouse import Warehouse
 
 LOG_SCHEMA = "table_name STRING, batch_id STRING"
+BUCKET = "_bucket"
+# Merge key of each silver table that takes upserts.
+MERGE_KEYS = {"crm_cust_info": "cst_id", "crm_sales_details": "sls_ord_num"}
+
+
+def bucketed(df: DataFrame, table: str, buckets: int) -> DataFrame:
+    """Add the storage bucket of a table's merge key (NULL keys share one bucket)."""
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(MERGE_KEYS[table])), F.lit(buckets)).cast("int"))
+
+
+def silver_layout(frames: dict[str, DataFrame], buckets: int) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Silver frames as stored: merge tables get their bucket column.
+
+    Returns the frames and the partition column of each bucketed table.
+    """
+    stored = {t: (bucketed(df, t, buckets) if t in MERGE_KEYS else df) for t, df in frames.items()}
+    return stored, {t: BUCKET for t in MERGE_KEYS if t in frames}
+
+
+def store_silver(warehouse: Warehouse, table: str, df: DataFrame, layer: str = "silver") -> int:
+    """Full refresh of one silver merge table in its bucketed layout."""
+    return warehouse.replace(layer, table, bucketed(df, table, warehouse.buckets), partition_by=BUCKET)
 
 
 def _log_path(warehouse: Warehouse, layer: str) -> str:
@@ -47,16 +74,33 @@ def merge_sales(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
     return replace_groups(existing, clean_sales(batch_raw), "sls_ord_num")
 
 
+def _touched(warehouse: Warehouse, layer: str, table: str, batch: DataFrame) -> DataFrame | None:
+    """Existing rows of the buckets the batch touches, or None for an empty batch.
+
+    The touched bucket numbers (at most ``warehouse.buckets`` of them) are
+    listed first, so the read prunes every other partition.
+    """
+    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+    if not touched:
+        return None
+    existing = warehouse.table(layer, table, internal=True, schema=batch.schema)
+    return existing.filter(F.col(BUCKET).isin(touched))
+
+
 def upsert_customers(warehouse: Warehouse, batch_raw: DataFrame, batch_id: str | None = None,
                      layer: str = "silver", table: str = "crm_cust_info") -> int:
     """Merge raw customer records into the silver customer table in place.
 
-    Returns the table's row count after the merge.
+    Returns the number of rows rewritten (those of the touched buckets).
     """
     if batch_id is not None and _already_applied(warehouse, layer, table, batch_id):
-        return warehouse.table(layer, table).count()
-    merged = pin(merge_customers(warehouse.table(layer, table), batch_raw))
-    rows = warehouse.replace(layer, table, merged)
+        return 0
+    records = bucketed(customer_records(batch_raw), table, warehouse.buckets)
+    existing = _touched(warehouse, layer, table, records)
+    rows = 0
+    if existing is not None:
+        merged = pin(newest_customers(existing.unionByName(records)))
+        rows = warehouse.replace_partitions(layer, table, merged, BUCKET)
     if batch_id is not None:
         _record(warehouse, layer, table, batch_id)
     return rows
@@ -67,11 +111,16 @@ def upsert_orders(warehouse: Warehouse, batch_raw: DataFrame, batch_id: str,
     """Merge raw sales lines into silver sales in place, by order number.
 
     Lines without an order number are appended, which is why a batch is
-    applied at most once (recorded by ``batch_id``). Returns the row count.
+    applied at most once (recorded by ``batch_id``). Returns the number of
+    rows rewritten (those of the touched buckets).
     """
     if _already_applied(warehouse, layer, table, batch_id):
-        return warehouse.table(layer, table).count()
-    merged = pin(merge_sales(warehouse.table(layer, table), batch_raw))
-    rows = warehouse.replace(layer, table, merged)
+        return 0
+    lines = bucketed(clean_sales(batch_raw), table, warehouse.buckets)
+    existing = _touched(warehouse, layer, table, lines)
+    rows = 0
+    if existing is not None:
+        merged = pin(replace_groups(existing, lines, "sls_ord_num"))
+        rows = warehouse.replace_partitions(layer, table, merged, BUCKET)
     _record(warehouse, layer, table, batch_id)
     return rows

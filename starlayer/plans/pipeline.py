@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.plans import analytics, quality, reports, silver, star
+from starlayer.plans.merges import silver_layout
 from starlayer.schemas import EXTRACTS
 from starlayer.session import fresh_dir
 from starlayer.sources.extracts import read_source
@@ -45,10 +46,15 @@ def load_bronze(warehouse: Warehouse, landing: str, fmt: str = "parquet") -> lis
 
 def load_silver(warehouse: Warehouse, as_of: dt.date | str | None = None,
                 price_as_written: bool = False) -> list[TableWrite]:
-    """Rebuild the six silver tables from bronze."""
+    """Rebuild the six silver tables from bronze.
+
+    Customers and sales are stored in buckets of their merge key so later
+    upserts rewrite only the buckets they touch.
+    """
     bronze = warehouse.tables("bronze", EXTRACTS)
-    frames = silver.build_silver(bronze, as_of, price_as_written)
-    return refresh_tables(warehouse, "silver", frames)
+    frames, partitioning = silver_layout(silver.build_silver(bronze, as_of, price_as_written),
+                                         warehouse.buckets)
+    return refresh_tables(warehouse, "silver", frames, partitioning=partitioning)
 
 
 def build_star_schema(warehouse: Warehouse) -> list[TableWrite]:

@@ -44,9 +44,13 @@ class LoadFailed(RuntimeError):
 class Warehouse:
     """Layered tables below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Tables that take upserts are stored in this many buckets of their
+        # merge key; the number is part of the layout and must not change
+        # between a full load and later upserts.
+        self.buckets = buckets
 
     def create_layers(self, layers: tuple[str, ...] = LAYERS) -> None:
         """Create the layer namespaces if absent; existing ones are left alone."""
@@ -56,38 +60,56 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def replace(self, layer: str, table: str, df: DataFrame) -> int:
+    def replace(self, layer: str, table: str, df: DataFrame, partition_by: str | None = None) -> int:
         """Replace a table's contents with ``df``; returns the rows written.
 
         Rows are counted while they are written (an observed metric), so the
-        count costs no second pass.
+        count costs no second pass. ``partition_by`` lays the table out in
+        one folder per value of that column.
         """
         obs = Observation(f"write_{layer}_{table}_{uuid.uuid4().hex[:8]}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.option("path", self.path(layer, table)).saveAsTable(f"{layer}.{table}")
+        return int(obs.get["rows"])
+
+    def replace_partitions(self, layer: str, table: str, df: DataFrame, partition_by: str) -> int:
+        """Replace only the partitions of a partitioned table that ``df`` has
+        rows for; every other partition is left untouched. Returns rows written."""
+        obs = Observation(f"merge_{layer}_{table}_{uuid.uuid4().hex[:8]}")
         (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").format("parquet")
-         .option("path", self.path(layer, table))
-         .saveAsTable(f"{layer}.{table}"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).format("parquet").save(self.path(layer, table)))
         return int(obs.get["rows"])
 
-    def table(self, layer: str, table: str) -> DataFrame:
-        """Read a table of this warehouse."""
-        return self.spark.read.parquet(self.path(layer, table))
+    def table(self, layer: str, table: str, internal: bool = False, schema=None) -> DataFrame:
+        """Read a table of this warehouse.
+
+        Columns starting with ``_`` (such as a storage bucket) are layout,
+        not content, and are left out unless ``internal`` is set. A given
+        ``schema`` is used instead of reading it from the files.
+        """
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        df = reader.parquet(self.path(layer, table))
+        return df if internal else df.select([c for c in df.columns if not c.startswith("_")])
 
     def tables(self, layer: str, names) -> dict[str, DataFrame]:
         return {name: self.table(layer, name) for name in names}
 
 
-def _write(warehouse: Warehouse, layer: str, table: str, df: DataFrame) -> TableWrite:
+def _write(warehouse: Warehouse, layer: str, table: str, df: DataFrame,
+           partition_by: str | None = None) -> TableWrite:
     start = time.monotonic()
     try:
-        rows = warehouse.replace(layer, table, df)
+        rows = warehouse.replace(layer, table, df, partition_by)
     except Exception as exc:
         return TableWrite(layer, table, "failed", None, time.monotonic() - start, str(exc)[:2000])
     return TableWrite(layer, table, "ok", rows, time.monotonic() - start)
 
 
 def refresh_tables(warehouse: Warehouse, layer: str, frames: dict[str, DataFrame],
-                   concurrent: bool = False) -> list[TableWrite]:
+                   concurrent: bool = False, partitioning: dict[str, str] | None = None) -> list[TableWrite]:
     """Full refresh of several tables, one audit row each, in the given order.
 
     In order (the default), the first failure is recorded with status
@@ -95,16 +117,18 @@ def refresh_tables(warehouse: Warehouse, layer: str, frames: dict[str, DataFrame
     raised with the audit. With ``concurrent=True`` independent tables are
     written from several driver threads at once (their Spark jobs share
     the cluster); every table is attempted and any failure then raises.
+    ``partitioning`` names the partition column of tables stored partitioned.
     """
+    partitioning = partitioning or {}
     if not concurrent:
         audit: list[TableWrite] = []
         for table, df in frames.items():
-            audit.append(_write(warehouse, layer, table, df))
+            audit.append(_write(warehouse, layer, table, df, partitioning.get(table)))
             if audit[-1].status != "ok":
                 raise LoadFailed(f"{layer}.{table} failed to load", audit)
         return audit
     with ThreadPoolExecutor(max_workers=min(8, max(1, len(frames)))) as pool:
-        futures = [pool.submit(_write, warehouse, layer, t, df) for t, df in frames.items()]
+        futures = [pool.submit(_write, warehouse, layer, t, df, partitioning.get(t)) for t, df in frames.items()]
         audit = [f.result() for f in futures]
     failed = [a.table_name for a in audit if a.status != "ok"]
     if failed:

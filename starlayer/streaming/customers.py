@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.plans.merges import upsert_customers
+from starlayer.plans.merges import BUCKET, bucketed, upsert_customers
 from starlayer.plans.silver import customer_records
 from starlayer.schemas import bronze_schema
 from starlayer.sources.warehouse import Warehouse
@@ -23,8 +23,9 @@ def ensure_customer_table(warehouse: Warehouse, layer: str = "silver", table: st
     spark = warehouse.spark
     warehouse.create_layers((layer,))
     # Appending no rows creates the table folder when absent and changes nothing otherwise.
-    empty = customer_records(spark.createDataFrame([], bronze_schema("crm_cust_info")))
-    empty.write.mode("append").parquet(warehouse.path(layer, table))
+    empty = bucketed(customer_records(spark.createDataFrame([], bronze_schema("crm_cust_info"))), table,
+                     warehouse.buckets)
+    empty.write.mode("append").partitionBy(BUCKET).parquet(warehouse.path(layer, table))
 
 
 def stream_customers(warehouse: Warehouse, landing: str, checkpoint: str,
@@ -40,4 +41,6 @@ def stream_customers(warehouse: Warehouse, landing: str, checkpoint: str,
     query = (records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run(query)
-    return warehouse.table("silver", "crm_cust_info")
+    schema = bucketed(customer_records(spark.createDataFrame([], bronze_schema("crm_cust_info"))),
+                      "crm_cust_info", warehouse.buckets).schema
+    return warehouse.table("silver", "crm_cust_info", schema=schema).drop(BUCKET)
