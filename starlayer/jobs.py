@@ -24,22 +24,33 @@ def silver_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return silver.build_silver(bronze(spark, root))
 
 
-def gold(spark: SparkSession, root: str) -> star.Star:
-    return star.build_star(silver_tables(spark, root))
+def gold(spark: SparkSession, root: str, product_columns: tuple = (),
+         customer_columns: tuple = ()) -> star.Star:
+    """The star schema; the fact carries the named dimension attributes along
+    so the analysis needs no second join to a dimension."""
+    return star.build_star(silver_tables(spark, root), product_columns, customer_columns)
+
+
+def _fact_with(spark: SparkSession, root: str, products: tuple = (), customers: tuple = ()) -> DataFrame:
+    return gold(spark, root, products, customers).fact_sales
+
+
+REPORT_CUSTOMER_COLUMNS = ("customer_id", "customer_number", "first_name", "last_name", "birthdate")
+REPORT_PRODUCT_COLUMNS = ("product_name", "category", "subcategory", "cost")
 
 
 def _enriched(spark: SparkSession, root: str) -> DataFrame:
-    g = gold(spark, root)
+    g = gold(spark, root, star.PRODUCT_ATTRIBUTES, star.CUSTOMER_ATTRIBUTES)
     return star.enrich_sales(g.fact_sales, g.dim_customers, g.dim_products)
 
 
 def _customer_report(spark: SparkSession, root: str) -> DataFrame:
-    g = gold(spark, root)
+    g = gold(spark, root, customer_columns=REPORT_CUSTOMER_COLUMNS)
     return reports.report_customers(g.fact_sales, g.dim_customers)
 
 
 def _product_report(spark: SparkSession, root: str) -> DataFrame:
-    g = gold(spark, root)
+    g = gold(spark, root, product_columns=REPORT_PRODUCT_COLUMNS)
     return reports.report_products(g.fact_sales, g.dim_products)
 
 
@@ -104,12 +115,12 @@ def monthly_running_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_yearly_performance(spark: SparkSession, root: str) -> DataFrame:
-    g = gold(spark, root)
+    g = gold(spark, root, product_columns=("product_name",))
     return analytics.product_yearly_performance(g.fact_sales, g.dim_products)
 
 
 def category_share(spark: SparkSession, root: str) -> DataFrame:
-    g = gold(spark, root)
+    g = gold(spark, root, product_columns=("category",))
     return analytics.category_share(g.fact_sales, g.dim_products)
 
 
@@ -130,7 +141,7 @@ def report_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_products_approx(spark: SparkSession, root: str) -> DataFrame:
-    g = gold(spark, root)
+    g = gold(spark, root, product_columns=REPORT_PRODUCT_COLUMNS)
     return reports.report_products_approx(g.fact_sales, g.dim_products)
 
 
@@ -159,7 +170,7 @@ def seasonal_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_line_sales(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.product_line_sales(_enriched(spark, root))
+    return analytics.product_line_sales(_fact_with(spark, root, products=("product_line",)))
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -183,20 +194,20 @@ def customer_order_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_by_gender_marital(spark: SparkSession, root: str) -> DataFrame:
-    g = gold(spark, root)
+    g = gold(spark, root, customer_columns=("gender", "marital_status"))
     return analytics.sales_by_gender_marital(g.fact_sales, g.dim_customers)
 
 
 def sales_by_country_year(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.sales_by_country_year(_enriched(spark, root))
+    return analytics.sales_by_country_year(_fact_with(spark, root, customers=("country",)))
 
 
 def sales_by_category_month(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.sales_by_category_month(_enriched(spark, root))
+    return analytics.sales_by_category_month(_fact_with(spark, root, products=("category",)))
 
 
 def category_yearly_growth(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.category_yearly_growth(_enriched(spark, root))
+    return analytics.category_yearly_growth(_fact_with(spark, root, products=("category",)))
 
 
 def yearly_active_customers_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -331,3 +331,27 @@ def monthly_orders_approx(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame
             .agg(F.sum("sales_amount").cast("long").alias("total_sales"),
                  F.approx_count_distinct("order_number", rsd).alias("approx_orders"),
                  F.approx_count_distinct("customer_key", rsd).alias("approx_customers")))
+
+
+# Presentation order of results, as the original analyses sorted them:
+# (column, descending?) pairs, applied only when a result is shown.
+RESULT_ORDER = {
+    "sales_by_year": [("order_year", False)],
+    "monthly_running_sales": [("order_year", False), ("order_month", False)],
+    "product_yearly_performance": [("product_name", False), ("order_year", False)],
+    "category_share": [("total_sales", True)],
+    "cost_segments": [("total_product", True)],
+    "customer_segments": [("total_customer", True)],
+    "check_sales_equation": [("sls_sales", False), ("sls_quantity", False), ("sls_price", False)],
+    "top_bottom_products": [("list", True), ("rank", False)],
+    "seasonal_sales": [("order_month", False)],
+}
+
+
+def order_result(df: DataFrame, name: str) -> DataFrame:
+    """Sort a result for display in its analysis's order (NULL first ascending,
+    last descending); results without a defined order are returned as they are."""
+    keys = RESULT_ORDER.get(name)
+    if not keys:
+        return df
+    return df.orderBy(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in keys])

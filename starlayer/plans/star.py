@@ -76,15 +76,21 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return surrogate_key(conformed, ["start_date", "product_number"], "product_key")
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
+               product_columns: tuple = (), customer_columns: tuple = ()) -> DataFrame:
     """Sales fact: each silver line with product and customer surrogate keys.
 
     Lines without a matching dimension row stay, with a NULL key. The
     product match is on the current version, ignoring case and trailing
     spaces; the customer match is on the customer id.
+
+    ``product_columns`` and ``customer_columns`` carry dimension attributes
+    along from the same matching rows, after the fact's own columns. An
+    analysis that needs them then skips a second join of every line to the
+    dimension by surrogate key, which at scale is a whole extra shuffle.
     """
-    prod = products.select(F.col("product_key"), F.col("product_number").alias("_pn"))
-    cust = customers.select(F.col("customer_key"), F.col("customer_id").alias("_cid"))
+    prod = products.select(F.col("product_key"), F.col("product_number").alias("_pn"), *product_columns)
+    cust = customers.select(F.col("customer_key"), F.col("customer_id").alias("_cid"), *customer_columns)
     lines = left_join_on(sales, prod, match_key("sls_prd_key"), match_key("_pn"))
     lines = left_join_on(lines, cust, F.col("sls_cust_id"), F.col("_cid"))
     return lines.select(
@@ -97,28 +103,45 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *product_columns,
+        *customer_columns,
     )
 
 
+FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
+                "sales_amount", "quantity", "price")
 CUSTOMER_ATTRIBUTES = ("customer_number", "first_name", "last_name", "country", "gender", "birthdate")
 PRODUCT_ATTRIBUTES = ("product_name", "category", "subcategory", "product_line", "cost")
 
 
 def attach_customers(fact: DataFrame, customers: DataFrame, columns=CUSTOMER_ATTRIBUTES) -> DataFrame:
-    """Attach customer attributes by surrogate key (unique, so no line repeats)."""
-    dim = customers.select(F.col("customer_key").alias("_ck"), *columns)
+    """Attach customer attributes by surrogate key (unique, so no line repeats).
+
+    Attributes the fact already carries are not looked up again.
+    """
+    missing = [c for c in columns if c not in fact.columns]
+    if not missing:
+        return fact
+    dim = customers.select(F.col("customer_key").alias("_ck"), *missing)
     return left_join_on(fact, dim, F.col("customer_key"), F.col("_ck")).drop("_ck")
 
 
 def attach_products(fact: DataFrame, products: DataFrame, columns=PRODUCT_ATTRIBUTES) -> DataFrame:
-    """Attach product attributes by surrogate key (unique, so no line repeats)."""
-    dim = products.select(F.col("product_key").alias("_pk"), *columns)
+    """Attach product attributes by surrogate key (unique, so no line repeats).
+
+    Attributes the fact already carries are not looked up again.
+    """
+    missing = [c for c in columns if c not in fact.columns]
+    if not missing:
+        return fact
+    dim = products.select(F.col("product_key").alias("_pk"), *missing)
     return left_join_on(fact, dim, F.col("product_key"), F.col("_pk")).drop("_pk")
 
 
 def enrich_sales(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Wide sales table: every fact line with its customer and product attributes."""
-    return attach_products(attach_customers(fact, customers), products)
+    wide = attach_products(attach_customers(fact, customers), products)
+    return wide.select(*FACT_COLUMNS, *CUSTOMER_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
 
 
 @dataclass
@@ -147,8 +170,10 @@ def build_dimensions(silver: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame
         return customers.result(), products.result()
 
 
-def build_star(silver: dict[str, DataFrame]) -> Star:
-    """Dimensions and fact from the six silver tables."""
+def build_star(silver: dict[str, DataFrame], product_columns: tuple = (),
+               customer_columns: tuple = ()) -> Star:
+    """Dimensions and fact from the six silver tables; the fact may carry
+    dimension attributes along (see ``fact_sales``)."""
     customers, products = build_dimensions(silver)
-    fact = fact_sales(silver["crm_sales_details"], products, customers)
+    fact = fact_sales(silver["crm_sales_details"], products, customers, product_columns, customer_columns)
     return Star(customers, products, fact)

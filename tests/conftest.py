@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 
-from starlayer.schemas import EXTRACTS
 from starlayer.session import build_session
 
 
@@ -36,11 +34,3 @@ def spark(tmp_path_factory):
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with the six extracts of ``root`` as views."""
-    con = duckdb.connect()
-    for t in EXTRACTS:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con

@@ -5,6 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import duckdb
+
+from starlayer.schemas import EXTRACTS
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB connection with the six extracts of ``root`` as views."""
+    con = duckdb.connect()
+    for t in EXTRACTS:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
 
 def norm(value):
     if isinstance(value, float):

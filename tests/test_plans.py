@@ -24,3 +24,11 @@ def test_sales_scan_reads_only_needed_columns(spark, small):
     for line in sales_scans:
         schema = line.split("ReadSchema:")[1]
         assert "sls_prd_key" in schema and "sls_ship_dt" not in schema
+
+
+def test_attribute_analyses_join_each_dimension_once(spark, small):
+    import re
+    for name in ("category_share", "report_products", "report_customers", "sales_by_country_year"):
+        plan = _plan(getattr(jobs, name)(spark, small))
+        equi_joins = re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin)", plan)
+        assert len(equi_joins) == 2, (name, equi_joins)

@@ -5,8 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck
-from helpers import as_bag
+from helpers import as_bag, duck
 from starlayer import jobs
 from starlayer.plans.duckdb_sql import duckdb_sql, query_names
 
