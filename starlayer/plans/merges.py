@@ -32,18 +32,27 @@ def bucketed(df: DataFrame, table: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(MERGE_KEYS[table])), F.lit(buckets)).cast("int"))
 
 
+def for_bucket_write(df: DataFrame) -> DataFrame:
+    """Group rows by bucket before a partitioned write, so each bucket is
+    written by few tasks (adaptive execution splits a large bucket and
+    merges small ones) instead of every task writing a file per bucket."""
+    return df.hint("rebalance", BUCKET)
+
+
 def silver_layout(frames: dict[str, DataFrame], buckets: int) -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Silver frames as stored: merge tables get their bucket column.
 
     Returns the frames and the partition column of each bucketed table.
     """
-    stored = {t: (bucketed(df, t, buckets) if t in MERGE_KEYS else df) for t, df in frames.items()}
+    stored = {t: (for_bucket_write(bucketed(df, t, buckets)) if t in MERGE_KEYS else df)
+              for t, df in frames.items()}
     return stored, {t: BUCKET for t in MERGE_KEYS if t in frames}
 
 
 def store_silver(warehouse: Warehouse, table: str, df: DataFrame, layer: str = "silver") -> int:
     """Full refresh of one silver merge table in its bucketed layout."""
-    return warehouse.replace(layer, table, bucketed(df, table, warehouse.buckets), partition_by=BUCKET)
+    return warehouse.replace(layer, table, for_bucket_write(bucketed(df, table, warehouse.buckets)),
+                             partition_by=BUCKET)
 
 
 def _log_path(warehouse: Warehouse, layer: str) -> str:
@@ -100,7 +109,7 @@ def upsert_customers(warehouse: Warehouse, batch_raw: DataFrame, batch_id: str |
     rows = 0
     if existing is not None:
         merged = pin(newest_customers(existing.unionByName(records)))
-        rows = warehouse.replace_partitions(layer, table, merged, BUCKET)
+        rows = warehouse.replace_partitions(layer, table, for_bucket_write(merged), BUCKET)
     if batch_id is not None:
         _record(warehouse, layer, table, batch_id)
     return rows
@@ -121,6 +130,6 @@ def upsert_orders(warehouse: Warehouse, batch_raw: DataFrame, batch_id: str,
     rows = 0
     if existing is not None:
         merged = pin(replace_groups(existing, lines, "sls_ord_num"))
-        rows = warehouse.replace_partitions(layer, table, merged, BUCKET)
+        rows = warehouse.replace_partitions(layer, table, for_bucket_write(merged), BUCKET)
     _record(warehouse, layer, table, batch_id)
     return rows

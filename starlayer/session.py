@@ -5,8 +5,8 @@ Spark plan them well at any size: adaptive execution re-plans joins and
 shuffle sizes at run time, splits skewed join partitions (one product or a
 few customers can hold a large share of all sales lines), and the session
 time zone is pinned so that dates never shift. The number of shuffle
-partitions is left to the cluster: adaptive execution coalesces them down
-to the advisory size, so it should be set high for large inputs.
+partitions is left to the cluster: adaptive execution coalesces small
+ones, so it should be set high for large inputs.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # Target size of a shuffle partition after coalescing or splitting.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     # Split an oversized join partition even when that costs an extra shuffle:
     # a hot key must never leave one task with a third of all lines.
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -29,6 +29,8 @@ def test_sales_scan_reads_only_needed_columns(spark, small):
 def test_attribute_analyses_join_each_dimension_once(spark, small):
     import re
     for name in ("category_share", "report_products", "report_customers", "sales_by_country_year"):
-        plan = _plan(getattr(jobs, name)(spark, small))
-        equi_joins = re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin)", plan)
+        df = getattr(jobs, name)(spark, small)
+        df.collect()
+        final = _plan(df).split("Initial Plan")[0]
+        equi_joins = re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin)", final)
         assert len(equi_joins) == 2, (name, equi_joins)
