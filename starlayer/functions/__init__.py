@@ -1,0 +1 @@
+"""Column rules built from Spark functions: text, dates, numbers, bands."""

@@ -210,6 +210,10 @@ def category_yearly_growth(spark: SparkSession, root: str) -> DataFrame:
     return analytics.category_yearly_growth(_fact_with(spark, root, products=("category",)))
 
 
+def sales_margin_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sales_margin_by_year(clean_sales(spark, root), clean_products(spark, root))
+
+
 def yearly_active_customers_approx(spark: SparkSession, root: str) -> DataFrame:
     return analytics.yearly_active_customers_approx(gold(spark, root).fact_sales)
 

@@ -1,0 +1 @@
+"""DataFrame operators: windows, keyed and as-of joins, checks, upserts."""

@@ -37,3 +37,20 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def as_of_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
+               at: Column, valid_from: str, valid_until: str) -> DataFrame:
+    """Left outer join of each row to the right row of the same key whose
+    validity range holds ``at``: ``valid_from <= at`` and ``at < valid_until``
+    (an open ``valid_until`` never ends).
+
+    Planned as an equi-join on the key with the range as a join condition,
+    so Spark shuffles (or broadcasts) on the key alone. With non-overlapping
+    ranges per key, each left row matches at most one right row.
+    """
+    lhs = left.withColumns({"_jk": left_key, "_at": at})
+    rhs = right.withColumn("_rk", right_key).filter(F.col("_rk").isNotNull())
+    cond = ((lhs["_jk"] == rhs["_rk"]) & (rhs[valid_from] <= lhs["_at"])
+            & (rhs[valid_until].isNull() | (lhs["_at"] < rhs[valid_until])))
+    return lhs.join(rhs, cond, "left").drop("_jk", "_at", "_rk")

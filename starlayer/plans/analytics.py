@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starlayer.functions.bands import cost_band, customer_segment, sign_label
 from starlayer.functions.dates import month_start, months_crossed
 from starlayer.functions.numbers import percent, share_label, tdiv
+from starlayer.operators.joins import as_of_join
 from starlayer.operators.ranking import global_sequence
 from starlayer.plans.star import attach_customers, attach_products
 
@@ -87,9 +88,8 @@ def _with_total_share(grouped: DataFrame, value: str, total: str | None, label:
     """
     totals = grouped.agg(F.sum(value).cast("long").alias("_total"))
     out = grouped.crossJoin(F.broadcast(totals))
-    cols = [c for c in grouped.columns]
     extra = [F.col("_total").alias(total)] if total else []
-    return out.select(*cols, *extra, share_label(F.col(value), F.col("_total")).alias(label))
+    return out.select(*grouped.columns, *extra, share_label(F.col(value), F.col("_total")).alias(label))
 
 
 def category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -355,3 +355,46 @@ def order_result(df: DataFrame, name: str) -> DataFrame:
     if not keys:
         return df
     return df.orderBy(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in keys])
+
+
+def product_versions(products: DataFrame) -> DataFrame:
+    """Cost history per product number: one version per (number, start date),
+    valid until the next version of the same number starts.
+
+    Numbers match ignoring case and trailing spaces. Repeated starts keep
+    the version with the highest id (then cost), so ranges never overlap.
+    """
+    keyed = (products.filter(F.col("prd_start_dt").isNotNull())
+             .withColumn("_number", F.upper(F.rtrim("prd_key"))).filter(F.col("_number").isNotNull()))
+    pick = Window.partitionBy("_number", "prd_start_dt").orderBy(F.col("prd_id").desc_nulls_last(),
+                                                                 F.col("prd_cost").desc_nulls_last())
+    unique = keyed.withColumn("_rn", F.row_number().over(pick)).filter("_rn = 1")
+    following = Window.partitionBy("_number").orderBy("prd_start_dt")
+    return unique.select("_number", F.col("prd_id").alias("version_id"), F.col("prd_cost").alias("version_cost"),
+                         F.col("prd_start_dt").alias("valid_from"),
+                         F.lead("prd_start_dt").over(following).alias("valid_until"))
+
+
+def sales_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Yearly revenue, cost of goods and gross margin, each dated sales line
+    costed at the product version valid on its order date.
+
+    Lines whose product has no version on that date are counted apart and
+    left out of cost, margin and the margin's revenue base.
+    """
+    lines = sales.filter(F.col("sls_order_dt").isNotNull()).select(
+        F.year("sls_order_dt").alias("order_year"), "sls_order_dt", "sls_prd_key", "sls_sales", "sls_quantity")
+    costed = as_of_join(lines, product_versions(products), F.upper(F.rtrim("sls_prd_key")), F.col("_number"),
+                        F.col("sls_order_dt"), "valid_from", "valid_until")
+    matched = F.col("valid_from").isNotNull()
+    yearly = costed.groupBy("order_year").agg(
+        F.sum("sls_sales").cast("long").alias("total_sales"),
+        F.count_if(matched).alias("matched_lines"),
+        F.count_if(~matched).alias("unmatched_lines"),
+        F.sum(F.when(matched, F.col("sls_quantity").cast("long") * F.col("version_cost"))).cast("long")
+         .alias("cost_of_goods"),
+        F.sum(F.when(matched, F.col("sls_sales"))).cast("long").alias("_matched_sales"))
+    margin = F.col("_matched_sales") - F.col("cost_of_goods")
+    return yearly.select("order_year", "total_sales", "matched_lines", "unmatched_lines", "cost_of_goods",
+                         margin.alias("gross_margin"),
+                         percent(margin, F.col("_matched_sales")).alias("margin_pct"))

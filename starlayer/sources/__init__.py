@@ -1,0 +1 @@
+"""Extract readers and the layered warehouse storage."""

@@ -1,0 +1 @@
+"""Structured Streaming ingestion, monitors and upserts."""

@@ -64,3 +64,24 @@ def test_replace_groups(spark):
     batch = spark.createDataFrame([("O1", 9), (None, 5), ("O3", 6)], "o string, v int")
     got = sorted((r["o"] or "", r["v"]) for r in replace_groups(existing, batch, "o").collect())
     assert got == [("", 4), ("", 5), ("O1", 9), ("O2", 3), ("O3", 6)]
+
+
+def test_as_of_join_matches_the_version_valid_at_each_time(spark):
+    import datetime as dt
+    from starlayer.operators.joins import as_of_join
+    d = dt.date
+    versions = [("P", 1, d(2020, 1, 1), d(2021, 1, 1)), ("P", 2, d(2021, 1, 1), None),
+                ("Q", 3, d(2020, 6, 1), None), (None, 4, d(2000, 1, 1), None)]
+    lines = [("P", d(2019, 12, 31)), ("P", d(2020, 1, 1)), ("P", d(2020, 12, 31)), ("P", d(2021, 1, 1)),
+             ("p ", d(2030, 1, 1)), ("Q", d(2020, 5, 31)), (None, d(2020, 7, 1)), ("R", d(2020, 7, 1))]
+    right = spark.createDataFrame(versions, "k string, v int, vf date, vu date")
+    left = spark.createDataFrame(lines, "lk string, t date")
+    got = sorted((r["lk"] or "", r["t"], r["v"]) for r in as_of_join(
+        left, right, F.upper(F.rtrim("lk")), F.col("k"), F.col("t"), "vf", "vu").collect())
+
+    def brute(key, t):
+        hits = [v for k, v, vf, vu in versions
+                if key is not None and k == key.rstrip(" ").upper() and vf <= t and (vu is None or t < vu)]
+        return hits[0] if hits else None
+
+    assert got == sorted((k or "", t, brute(k, t)) for k, t in lines)
