@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     if args.command == "refresh":
         audit = pipeline.refresh_warehouse(Warehouse(spark, args.warehouse), args.landing, args.as_of, args.format)
-        pipeline.audit_frame(spark, audit).show(len(audit), truncate=False)
+        pipeline.audit_frame(spark, audit, with_total=True).show(len(audit) + 1, truncate=False)
         return 0
     result = getattr(jobs, args.job)(spark, args.landing)
     if args.output:

@@ -28,9 +28,19 @@ SUMMARY_TABLE = "run_quality_checks"
 AUDIT_SCHEMA = "layer STRING, table_name STRING, status STRING, row_count BIGINT, seconds DOUBLE, error STRING"
 
 
-def audit_frame(spark: SparkSession, audit: list[TableWrite]) -> DataFrame:
-    """The audit rows of a load as a DataFrame (one row per table written)."""
-    rows = [(a.layer, a.table_name, a.status, a.row_count, float(a.seconds), a.error) for a in audit]
+def batch_total(audit: list[TableWrite]) -> TableWrite:
+    """One summary row for a whole load: rows and seconds over every table,
+    status ``ok`` only when every table loaded."""
+    ok = all(a.status == "ok" for a in audit)
+    rows = sum(a.row_count or 0 for a in audit)
+    return TableWrite("batch", "total", "ok" if ok else "failed", rows, sum(a.seconds for a in audit))
+
+
+def audit_frame(spark: SparkSession, audit: list[TableWrite], with_total: bool = False) -> DataFrame:
+    """The audit rows of a load as a DataFrame (one row per table written),
+    optionally followed by the batch total."""
+    entries = audit + [batch_total(audit)] if with_total else audit
+    rows = [(a.layer, a.table_name, a.status, a.row_count, float(a.seconds), a.error) for a in entries]
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
