@@ -24,11 +24,6 @@ def _div(num: Column, den: Column) -> Column:
     return F.call_function("div", num, den)
 
 
-def truncated_mean(total: Column | str, count: Column | str) -> Column:
-    """Integer mean of a sum over a count, truncated; NULL for an empty count."""
-    return tdiv(total, count)
-
-
 def hundredths_half_away(numerator: Column | str, denominator: Column | str) -> Column:
     """100 * numerator / denominator in hundredths, rounded half away from zero.
 

@@ -41,10 +41,3 @@ def distinct_values(df: DataFrame, table_name: str, column: str) -> DataFrame:
     """Distinct values of one column (NULL included), labelled for a profile."""
     return (df.select(F.col(column).cast("string").alias("value")).distinct()
             .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), "value"))
-
-
-def summarize(check_name: str, table_name: str, violations: DataFrame) -> DataFrame:
-    """One summary row for a check: its violation count and whether it passed."""
-    return (violations.agg(F.count(F.lit(1)).alias("violations"))
-            .select(F.lit(check_name).alias("check_name"), F.lit(table_name).alias("table_name"),
-                    "violations", (F.col("violations") == 0).alias("passed")))

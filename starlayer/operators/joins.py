@@ -29,16 +29,6 @@ def left_join_on(left: DataFrame, right: DataFrame, left_key: Column, right_key:
     return lhs.join(rhs, "_jk", "left").drop("_jk")
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
-
-    Above the bound the frame is returned unchanged and Spark chooses the
-    join strategy from runtime statistics.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def as_of_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
                at: Column, valid_from: str, valid_until: str) -> DataFrame:
     """Left outer join of each row to the right row of the same key whose

@@ -73,16 +73,6 @@ def _record(warehouse: Warehouse, layer: str, table: str, batch_id: str) -> None
     row.write.mode("append").parquet(_log_path(warehouse, layer))
 
 
-def merge_customers(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
-    """Merged silver customers: newest record per id across table and batch."""
-    return newest_customers(existing.unionByName(customer_records(batch_raw)))
-
-
-def merge_sales(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
-    """Merged silver sales: orders in the batch are replaced by the batch's lines."""
-    return replace_groups(existing, clean_sales(batch_raw), "sls_ord_num")
-
-
 def _touched(warehouse: Warehouse, layer: str, table: str, batch: DataFrame) -> DataFrame | None:
     """Existing rows of the buckets the batch touches, or None for an empty batch.
 
