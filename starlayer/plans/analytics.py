@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlayer.functions.bands import cost_band, customer_segment, sign_label
+from starlayer.functions.bands import cost_band, customer_segment
 from starlayer.functions.dates import month_start, months_crossed
-from starlayer.functions.numbers import percent, share_label, tdiv
+from starlayer.functions.numbers import percent, tdiv
 from starlayer.operators.joins import as_of_join
 from starlayer.operators.ranking import global_sequence
+from starlayer.operators.windows import (compare_to_average, compare_to_previous, running_average,
+                                         running_total, share_of_total)
 from starlayer.plans.star import attach_customers, attach_products
 
 # Approximate distinct counts: relative standard deviation of the sketch.
@@ -53,11 +55,9 @@ def monthly_running_sales(fact: DataFrame) -> DataFrame:
     monthly = (_year_month(dated(fact)).groupBy("order_year", "order_month")
                .agg(F.sum("sales_amount").cast("long").alias("total_sales"),
                     tdiv(F.sum("price"), F.count("price")).alias("_avg_price")))
-    ytd = Window.partitionBy("order_year").orderBy("order_month")
-    return monthly.select(
-        "order_year", "order_month", "total_sales",
-        F.sum("total_sales").over(ytd).cast("long").alias("running_total_sales"),
-        tdiv(F.sum("_avg_price").over(ytd), F.count("_avg_price").over(ytd)).alias("running_avg_price"))
+    out = running_total(monthly, ["order_year"], "order_month", "total_sales", "running_total_sales")
+    out = running_average(out, ["order_year"], "order_month", "_avg_price", "running_avg_price")
+    return out.select("order_year", "order_month", "total_sales", "running_total_sales", "running_avg_price")
 
 
 def product_yearly_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -65,31 +65,10 @@ def product_yearly_performance(fact: DataFrame, products: DataFrame) -> DataFram
     lines = attach_products(dated(fact), products, ("product_name",))
     yearly = (lines.groupBy(F.year("order_date").alias("order_year"), "product_name")
               .agg(F.sum("sales_amount").cast("long").alias("total_sales")))
-    by_name = Window.partitionBy("product_name")
-    by_year = by_name.orderBy("order_year")
-    out = yearly.withColumns({
-        "avg_sales": tdiv(F.sum("total_sales").over(by_name), F.count("total_sales").over(by_name)),
-        "py_sales": F.lag("total_sales").over(by_year),
-    })
-    out = out.withColumns({"diff_avg": F.col("total_sales") - F.col("avg_sales"),
-                           "diff_py": F.col("total_sales") - F.col("py_sales")})
-    return out.select(
-        "order_year", "product_name", "total_sales", "avg_sales", "diff_avg",
-        sign_label("diff_avg", "Above Avg", "Below Avg", "Avg").alias("avg_label"),
-        "py_sales", "diff_py",
-        sign_label("diff_py", "Increase", "Decrease", "No Change").alias("py_label"))
-
-
-def _with_total_share(grouped: DataFrame, value: str, total: str | None, label: str) -> DataFrame:
-    """Attach the grand total of ``value`` and each row's share label.
-
-    The total is a one-row aggregate joined back by broadcast, so no window
-    pulls all groups into one task.
-    """
-    totals = grouped.agg(F.sum(value).cast("long").alias("_total"))
-    out = grouped.crossJoin(F.broadcast(totals))
-    extra = [F.col("_total").alias(total)] if total else []
-    return out.select(*grouped.columns, *extra, share_label(F.col(value), F.col("_total")).alias(label))
+    out = compare_to_average(yearly, ["product_name"], "total_sales", "avg_sales", "diff_avg", "avg_label")
+    out = compare_to_previous(out, ["product_name"], "order_year", "total_sales", "py_sales", "diff_py", "py_label")
+    return out.select("order_year", "product_name", "total_sales", "avg_sales", "diff_avg", "avg_label",
+                      "py_sales", "diff_py", "py_label")
 
 
 def category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -100,7 +79,7 @@ def category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
     """
     lines = attach_products(fact, products, ("category",))
     grouped = lines.groupBy("category").agg(F.sum("sales_amount").cast("long").alias("total_sales"))
-    return _with_total_share(grouped, "total_sales", "overall_sales", "percentage")
+    return share_of_total(grouped, "total_sales", "percentage", total="overall_sales")
 
 
 def cost_segments(products: DataFrame) -> DataFrame:
@@ -175,7 +154,7 @@ def seasonal_sales(fact: DataFrame) -> DataFrame:
     grouped = (dated(fact).groupBy(F.month("order_date").alias("order_month"))
                .agg(F.sum("sales_amount").cast("long").alias("total_sales"),
                     F.sum("quantity").cast("long").alias("total_quantity")))
-    return _with_total_share(grouped, "total_sales", None, "percentage")
+    return share_of_total(grouped, "total_sales", "percentage")
 
 
 def product_line_sales(enriched: DataFrame) -> DataFrame:
@@ -309,12 +288,10 @@ def category_yearly_growth(enriched: DataFrame) -> DataFrame:
     """Each category's yearly sales against its previous year with sales."""
     yearly = (dated(enriched).groupBy("category", F.year("order_date").alias("order_year"))
               .agg(F.sum("sales_amount").cast("long").alias("total_sales")))
-    w = Window.partitionBy("category").orderBy("order_year")
-    out = yearly.withColumn("py_sales", F.lag("total_sales").over(w))
-    out = out.withColumn("diff_py", F.col("total_sales") - F.col("py_sales"))
+    out = compare_to_previous(yearly, ["category"], "order_year", "total_sales", "py_sales", "diff_py", "py_label")
     return out.select("category", "order_year", "total_sales", "py_sales", "diff_py",
                       F.when(F.col("py_sales") != 0, percent("diff_py", "py_sales")).alias("growth_pct"),
-                      sign_label("diff_py", "Increase", "Decrease", "No Change").alias("py_label"))
+                      "py_label")
 
 
 def yearly_active_customers_approx(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:

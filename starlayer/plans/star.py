@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.text import NOT_AVAILABLE, match_key
 from starlayer.operators.joins import left_join_on
+from starlayer.operators.projection import conform_columns
 from starlayer.operators.ranking import surrogate_key
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -93,23 +94,16 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     cust = customers.select(F.col("customer_key"), F.col("customer_id").alias("_cid"), *customer_columns)
     lines = left_join_on(sales, prod, match_key("sls_prd_key"), match_key("_pn"))
     lines = left_join_on(lines, cust, F.col("sls_cust_id"), F.col("_cid"))
-    return lines.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-        *product_columns,
-        *customer_columns,
-    )
+    return conform_columns(lines, FACT_SOURCES, *product_columns, *customer_columns)
 
 
-FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
-                "sales_amount", "quantity", "price")
+# Fact columns and the silver (or joined) columns they come from.
+FACT_SOURCES = {
+    "order_number": "sls_ord_num", "product_key": "product_key", "customer_key": "customer_key",
+    "order_date": "sls_order_dt", "shipping_date": "sls_ship_dt", "due_date": "sls_due_dt",
+    "sales_amount": "sls_sales", "quantity": "sls_quantity", "price": "sls_price",
+}
+FACT_COLUMNS = tuple(FACT_SOURCES)
 CUSTOMER_ATTRIBUTES = ("customer_number", "first_name", "last_name", "country", "gender", "birthdate")
 PRODUCT_ATTRIBUTES = ("product_name", "category", "subcategory", "product_line", "cost")
 

@@ -85,3 +85,24 @@ def test_as_of_join_matches_the_version_valid_at_each_time(spark):
         return hits[0] if hits else None
 
     assert got == sorted((k or "", t, brute(k, t)) for k, t in lines)
+
+
+def test_window_comparisons_hand_computed(spark):
+    from starlayer.operators.windows import (compare_to_average, compare_to_previous, running_average,
+                                             running_total, share_of_total)
+    # Monthly mean prices 1 (January: prices 1 and 2, truncated) and 4 (February).
+    monthly = spark.createDataFrame([(2020, 1, 1, 10), (2020, 2, 4, 5), (2021, 1, 7, 3)], "y int, m int, p long, s long")
+    out = running_average(running_total(monthly, ["y"], "m", "s", "run"), ["y"], "m", "p", "avg")
+    assert sorted((r["y"], r["m"], r["run"], r["avg"]) for r in out.collect()) == \
+        [(2020, 1, 10, 1), (2020, 2, 15, 2), (2021, 1, 3, 7)]
+    yearly = spark.createDataFrame([("A", 2010, 10), ("A", 2011, 11), ("B", 2010, 10), ("B", 2013, 5)],
+                                   "k string, y int, v long")
+    avg = compare_to_average(yearly, ["k"], "v", "mean", "diff", "label")
+    assert sorted((r["k"], r["y"], r["mean"], r["label"]) for r in avg.collect()) == \
+        [("A", 2010, 10, "Avg"), ("A", 2011, 10, "Above Avg"), ("B", 2010, 7, "Above Avg"), ("B", 2013, 7, "Below Avg")]
+    prev = compare_to_previous(yearly, ["k"], "y", "v", "pv", "d", "label")
+    assert sorted((r["k"], r["y"], r["pv"], r["label"]) for r in prev.collect()) == \
+        [("A", 2010, None, "No Change"), ("A", 2011, 10, "Increase"), ("B", 2010, None, "No Change"),
+         ("B", 2013, 10, "Decrease")]
+    shares = share_of_total(spark.createDataFrame([("x", 1), ("y", 3)], "g string, v long"), "v", "pct", "all")
+    assert sorted(tuple(r) for r in shares.collect()) == [("x", 1, 4, "25%"), ("y", 3, 4, "75%")]
