@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reference date of every run unless a caller passes another one.
+# As-of date of every run unless a caller passes another one.
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
 
 

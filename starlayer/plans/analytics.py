@@ -310,8 +310,8 @@ def monthly_orders_approx(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame
                  F.approx_count_distinct("customer_key", rsd).alias("approx_customers")))
 
 
-# Presentation order of results, as the original analyses sorted them:
-# (column, descending?) pairs, applied only when a result is shown.
+# Presentation order of each analysis's result: (column, descending?) pairs,
+# applied only when a result is shown (sorting is a global shuffle).
 RESULT_ORDER = {
     "sales_by_year": [("order_year", False)],
     "monthly_running_sales": [("order_year", False), ("order_month", False)],

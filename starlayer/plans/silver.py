@@ -86,9 +86,10 @@ def clean_sales(raw: DataFrame, price_as_written: bool = False, carry: tuple = (
     The amount becomes quantity times absolute price when it is missing,
     not positive, or disagrees with that product. A missing or non-positive
     price becomes raw amount divided by quantity, truncated. By default a
-    valid price is kept; ``price_as_written=True`` reproduces the original
-    rule that replaces a valid price with the raw amount. ``carry`` adds
-    extra columns (computed from the raw line) after the silver ones.
+    valid price is kept; ``price_as_written=True`` applies the as-written
+    rule instead, which replaces a valid price with the raw amount.
+    ``carry`` adds extra columns (computed from the raw line) after the
+    silver ones.
     """
     sales = F.col("sls_sales").cast("long")
     qty = F.col("sls_quantity").cast("long")
