@@ -1,9 +1,10 @@
 """Data-quality checks on the silver and gold tables.
 
 Each check is a scan that returns the violating rows (empty means pass),
-so a reviewer sees exactly which values to fix. ``quality_checks`` lists
-them all with the table each inspects; the pipeline runs them together,
-writes each check's rows and a one-row-per-check summary.
+so whoever fixes the data sees exactly which values are wrong.
+``quality_checks`` lists them all with the table each inspects; the
+pipeline runs them together, writes each check's rows and a
+one-row-per-check summary.
 """
 
 from __future__ import annotations
