@@ -98,3 +98,43 @@ def test_truncating_division(spark):
 def test_full_name_keeps_space_for_missing_parts(spark):
     df = spark.createDataFrame([("A", "B"), (None, "B"), (None, None)], "f string, l string")
     assert [r[0] for r in df.select(text.full_name("f", "l")).collect()] == ["A B", " B", " "]
+
+
+def test_integer_dates_against_python_parsing(spark):
+    import random
+    rng = random.Random(11)
+    values = ([rng.randint(19000101, 20991231) for _ in range(400)]
+              + [rng.randint(-99999999, 99999999) for _ in range(100)]
+              + [rng.randint(0, 9999999) for _ in range(50)] + [20000229, 19000229, 20240229, 20230229])
+
+    def python_date(v):
+        text = str(v)
+        if v <= 0 or len(text) != 8:
+            return None
+        try:
+            return dt.datetime.strptime(text, "%Y%m%d").date()
+        except ValueError:
+            return None
+
+    got = _one(spark, dates.int_to_date, values, "int")
+    assert got == [python_date(v) for v in values]
+
+
+def test_percentage_labels_against_exact_fractions(spark):
+    import random
+    from fractions import Fraction
+    rng = random.Random(5)
+    pairs = [(rng.randint(-10**9, 10**9), rng.randint(1, 10**9) * rng.choice([1, -1])) for _ in range(300)]
+    pairs += [(rng.randint(0, 400), 400) for _ in range(100)]
+
+    def label(p, w):
+        exact = Fraction(100 * p, w) * 100
+        whole, rest = divmod(abs(exact), 1)
+        hundredths = int(whole) + (1 if rest >= Fraction(1, 2) else 0)
+        sign = "-" if exact < 0 and hundredths else ""
+        text = f"{hundredths // 100}.{hundredths % 100:02d}".rstrip("0").rstrip(".")
+        return f"{sign}{text}%"
+
+    df = spark.createDataFrame(pairs, "p long, w long")
+    got = [r[0] for r in df.select(numbers.share_label("p", "w")).collect()]
+    assert got == [label(p, w) for p, w in pairs]
