@@ -16,7 +16,7 @@ from starlayer.functions.bands import cost_band, customer_segment
 from starlayer.functions.dates import month_start, months_crossed
 from starlayer.functions.numbers import percent, tdiv
 from starlayer.operators.joins import as_of_join
-from starlayer.operators.ranking import global_sequence
+from starlayer.operators.ranking import global_sequence, next_in_key
 from starlayer.operators.windows import (compare_to_average, compare_to_previous, running_average,
                                          running_total, share_of_total)
 from starlayer.plans.star import attach_customers, attach_products
@@ -345,11 +345,10 @@ def product_versions(products: DataFrame) -> DataFrame:
              .withColumn("_number", F.upper(F.rtrim("prd_key"))).filter(F.col("_number").isNotNull()))
     pick = Window.partitionBy("_number", "prd_start_dt").orderBy(F.col("prd_id").desc_nulls_last(),
                                                                  F.col("prd_cost").desc_nulls_last())
-    unique = keyed.withColumn("_rn", F.row_number().over(pick)).filter("_rn = 1")
-    following = Window.partitionBy("_number").orderBy("prd_start_dt")
-    return unique.select("_number", F.col("prd_id").alias("version_id"), F.col("prd_cost").alias("version_cost"),
-                         F.col("prd_start_dt").alias("valid_from"),
-                         F.lead("prd_start_dt").over(following).alias("valid_until"))
+    unique = (keyed.withColumn("_rn", F.row_number().over(pick)).filter("_rn = 1")
+              .select("_number", F.col("prd_id").alias("version_id"), F.col("prd_cost").alias("version_cost"),
+                      F.col("prd_start_dt").alias("valid_from")))
+    return next_in_key(unique, "_number", ["valid_from"], "valid_from", "valid_until")
 
 
 def sales_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -106,3 +106,22 @@ def test_window_comparisons_hand_computed(spark):
          ("B", 2013, 10, "Decrease")]
     shares = share_of_total(spark.createDataFrame([("x", 1), ("y", 3)], "g string, v long"), "v", "pct", "all")
     assert sorted(tuple(r) for r in shares.collect()) == [("x", 1, 4, "25%"), ("y", 3, 4, "75%")]
+
+
+def test_next_in_key_same_for_hot_and_ordinary_keys(spark):
+    import random
+    from starlayer.operators.ranking import next_in_key
+    rng = random.Random(3)
+    # Made-up rows: one key holds most rows, a NULL key group, ties on the order column.
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), rng.randint(0, 30), rng.randint(0, 5)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k string, t int, v int").repartition(4)
+    window = next_in_key(df, "k", ["t"], "t", "nt").select("k", "t", "v", "nt").collect()
+    split = next_in_key(df, "k", ["t"], "t", "nt", max_rows=20).select("k", "t", "v", "nt").collect()
+    assert sorted(window, key=str) == sorted(split, key=str)
+    by_key = {}
+    for k, t, v in rows:
+        by_key.setdefault(k, []).append(t)
+    for k, t, v, nt in (tuple(r) for r in window):
+        later = sorted(x for x in by_key[k])
+        assert nt is None or nt >= t
+        assert nt is not None or t == later[-1]
