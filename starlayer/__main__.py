@@ -53,7 +53,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(job_names()))
+        width = max(len(n) for n in job_names())
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:<{width}}  {doc[0] if doc else ''}")
         return 0
     spark = build_session()
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
