@@ -58,3 +58,17 @@ def test_customer_stream_keeps_newest_whatever_the_order(spark, tmp_path, odd):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     result = stream_customers(wh, landing, str(tmp_path / "cp"), files_per_batch=1)
     assert as_bag(result.collect()) == as_bag(silver.clean_customers(raw).collect())
+
+
+def test_monthly_totals_survive_restart(spark, tmp_path, odd):
+    raw = read_source(spark, odd, "crm_sales_details")
+    first, rest = raw.randomSplit([0.6, 0.4], seed=9)
+    landing, out, cp = (str(tmp_path / n) for n in ("landing", "monthly", "cp"))
+    _land(first, landing, 2)
+    monthly_sales(spark, landing, out, cp, files_per_batch=1)
+    _land(rest, landing, 2)
+    totals = monthly_sales(spark, landing, out, cp, files_per_batch=1)
+    clean = silver.clean_sales(raw).filter(F.col("sls_order_dt").isNotNull())
+    expected = clean.groupBy(F.year("sls_order_dt"), F.month("sls_order_dt")).agg(
+        F.sum("sls_sales"), F.sum("sls_quantity"), F.count(F.lit(1)))
+    assert as_bag(totals.collect()) == as_bag(expected.collect())
