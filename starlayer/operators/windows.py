@@ -3,7 +3,7 @@
 Each takes a DataFrame with one row per group and period (a year, a month,
 a product name) and adds the comparison columns. Windows are partitioned
 by the entity, so no window ever holds more than one entity's periods;
-the grand total of a share is a one-row aggregate joined by broadcast.
+the grand total of a share is a scalar subquery computed once.
 """
 
 from __future__ import annotations
@@ -47,10 +47,15 @@ def compare_to_previous(df: DataFrame, by: list[str], order: str, value: str, pr
     return out.withColumn(label, sign_label(diff, *labels)) if label else out
 
 
+def grand_total(df: DataFrame, value: str) -> Column:
+    """The sum of ``value`` over all rows, as a scalar subquery: computed once
+    and read by every row, with no join and no single-partition window."""
+    return df.agg(F.sum(value).cast("long")).scalar()
+
+
 def share_of_total(df: DataFrame, value: str, label: str, total: str | None = None) -> DataFrame:
     """Each row's share of the grand total of ``value`` as a percentage label,
     optionally with the total itself as a column."""
-    totals = df.agg(F.sum(value).cast("long").alias("_total"))
+    with_total = df.withColumn("_total", grand_total(df, value))
     extra: list[Column] = [F.col("_total").alias(total)] if total else []
-    return (df.crossJoin(F.broadcast(totals))
-            .select(*df.columns, *extra, share_label(F.col(value), F.col("_total")).alias(label)))
+    return with_total.select(*df.columns, *extra, share_label(F.col(value), F.col("_total")).alias(label))

@@ -17,8 +17,8 @@ from starlayer.functions.dates import month_start, months_crossed
 from starlayer.functions.numbers import percent, tdiv
 from starlayer.operators.joins import as_of_join
 from starlayer.operators.ranking import global_sequence, next_in_key
-from starlayer.operators.windows import (compare_to_average, compare_to_previous, running_average,
-                                         running_total, share_of_total)
+from starlayer.operators.windows import (compare_to_average, compare_to_previous, grand_total,
+                                         running_average, running_total, share_of_total)
 from starlayer.plans.star import attach_customers, attach_products
 
 # Approximate distinct counts: relative standard deviation of the sketch.
@@ -144,8 +144,7 @@ def product_share(report: DataFrame) -> DataFrame:
     """Each product's share of total revenue, as a real percentage."""
     known = report.filter(F.col("product_key").isNotNull()) \
         .select("product_key", "product_name", "total_sales")
-    totals = known.agg(F.sum("total_sales").cast("long").alias("overall_sales"))
-    return (known.crossJoin(F.broadcast(totals))
+    return (known.withColumn("overall_sales", grand_total(known, "total_sales"))
             .withColumn("share_pct", percent("total_sales", "overall_sales")))
 
 
@@ -248,8 +247,7 @@ def product_revenue_pareto(report: DataFrame) -> DataFrame:
                             (-F.col("total_sales")).alias("_neg_sales")))
     ranked = global_sequence(ranked_input, ["_neg_sales", "product_key"], "sales_rank",
                              running={"cumulative_sales": "total_sales"})
-    totals = ranked_input.agg(F.sum("total_sales").cast("long").alias("_all"))
-    out = ranked.crossJoin(F.broadcast(totals))
+    out = ranked.withColumn("_all", grand_total(ranked_input, "total_sales"))
     out = out.withColumn("cumulative_pct", percent("cumulative_sales", "_all"))
     previous_pct = percent(F.col("cumulative_sales") - F.col("total_sales"), F.col("_all"))
     return out.select("product_key", "product_name", "total_sales",

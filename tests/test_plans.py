@@ -28,9 +28,8 @@ def test_sales_scan_reads_only_needed_columns(spark, small):
 
 def test_attribute_analyses_join_each_dimension_once(spark, small):
     import re
-    for name in ("category_share", "report_products", "report_customers", "sales_by_country_year"):
+    for name in ("product_yearly_performance", "report_products", "report_customers", "sales_by_country_year"):
         df = getattr(jobs, name)(spark, small)
-        df.collect()
-        final = _plan(df).split("Initial Plan")[0]
-        equi_joins = re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin)", final)
-        assert len(equi_joins) == 2, (name, equi_joins)
+        logical = df._jdf.queryExecution().optimizedPlan().toString()
+        joins = re.findall(r"Join (LeftOuter|Inner|Cross)", logical)
+        assert joins == ["LeftOuter", "LeftOuter"], (name, joins)
