@@ -81,3 +81,27 @@ def test_refresh_twice_gives_identical_tables(spark, tmp_path, small):
     for name, row in summary.items():
         assert row["violations"] == wh.table("quality", name).count()
         assert row["passed"] == (row["violations"] == 0)
+
+
+def test_rerun_after_a_failed_refresh_equals_an_uninterrupted_run(spark, tmp_path, small):
+    bad_landing = tmp_path / "bad"
+    for t in EXTRACTS:
+        _write_csv(read_source(spark, small, t), str(bad_landing / f"{t}.csv"))
+    part = next(p for p in (bad_landing / "erp_cust_info.csv").iterdir() if p.name.endswith(".csv"))
+    # Made-up corrupt line: a text value in the date column.
+    with part.open("a") as fh:
+        fh.write("CS1,not-a-date,F\n")
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    with pytest.raises(LoadFailed):
+        pipeline.refresh_warehouse(wh, str(bad_landing), fmt="csv")
+    good_landing = tmp_path / "good"
+    for t in EXTRACTS:
+        _write_csv(read_source(spark, small, t), str(good_landing / f"{t}.csv"))
+    rerun = pipeline.refresh_warehouse(wh, str(good_landing), fmt="csv")
+    clean = Warehouse(spark, str(tmp_path / "clean"))
+    fresh = pipeline.refresh_warehouse(clean, str(good_landing), fmt="csv")
+    assert [(a.layer, a.table_name, a.row_count) for a in rerun] == \
+        [(a.layer, a.table_name, a.row_count) for a in fresh]
+    for a in fresh:
+        assert as_bag(wh.table(a.layer, a.table_name).collect()) == \
+            as_bag(clean.table(a.layer, a.table_name).collect()), a.table_name
