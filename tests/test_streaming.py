@@ -72,3 +72,18 @@ def test_monthly_totals_survive_restart(spark, tmp_path, odd):
     expected = clean.groupBy(F.year("sls_order_dt"), F.month("sls_order_dt")).agg(
         F.sum("sls_sales"), F.sum("sls_quantity"), F.count(F.lit(1)))
     assert as_bag(totals.collect()) == as_bag(expected.collect())
+
+
+def test_quality_counts_survive_restart(spark, tmp_path, odd):
+    raw = read_source(spark, odd, "crm_sales_details")
+    first, rest = raw.randomSplit([0.5, 0.5], seed=4)
+    landing, out, cp = (str(tmp_path / n) for n in ("landing", "counts", "cp"))
+    _land(first, landing, 2)
+    quality_counts(spark, landing, out, cp, files_per_batch=1)
+    _land(rest, landing, 1)
+    counts = {r["rule"]: r["violations"] for r in quality_counts(spark, landing, out, cp, files_per_batch=1).collect()}
+    clean = silver.clean_sales(raw)
+    assert counts["bad_order_date"] == clean.filter(F.col("sls_order_dt").isNull()).count()
+    order = F.col("sls_order_dt")
+    late = clean.filter((order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt"))).count()
+    assert counts["order_after_ship_or_due"] == late
