@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Documents that hold no benchmark item."""
     leaks = (contamination.find_contaminated(docs, read(spark, sf_dir, "benchmark"))
              .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("_id")) & (text_key(docs["text"]) == F.col("_key")), "left_anti")
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["_id"]) & (text_key(docs["text"]) == leaks["_key"]), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with the columns ``n_lines, n_dropped, kept_text`` added, one row per row.
 
     A NULL text is one empty line, and a text all of whose lines go is empty."""
-    maps = kept_lines(docs, id_col, text_col).select(F.col("id").alias("_id"), F.col("key").alias("_key"), F.col("keep").alias("_keep"))
+    maps = kept_lines(docs, id_col, text_col)
 
     @F.arrow_udf("struct<text string, lines long, dropped long>")
     def cut(texts: pa.Array, keeps: pa.Array) -> pa.Array:
@@ -120,8 +120,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64()),
                                            pa.array([r[2] for r in rows], pa.int64())], ["text", "lines", "dropped"])
 
-    joined = docs.join(maps, (F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)) == F.col("_id"))
-                       & (text_key(docs[text_col]) == F.col("_key")), "left")
-    return (joined.withColumn("_cut", cut(F.col(text_col).cast("string"), F.col("_keep")))
-            .select(*[docs[c] for c in docs.columns], F.col("_cut.lines").alias("n_lines"),
-                    F.col("_cut.dropped").alias("n_dropped"), F.col("_cut.text").alias("kept_text")))
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
+                       text_key(F.col(text_col)).alias("key"), F.col(text_col).cast("string").alias("text"))
+    return (rows.join(maps, ["id", "key"], "left").select("row", cut("text", "keep").alias("cut"))
+            .select("row.*", F.col("cut.lines").alias("n_lines"), F.col("cut.dropped").alias("n_dropped"),
+                    F.col("cut.text").alias("kept_text")))

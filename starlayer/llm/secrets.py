@@ -29,7 +29,7 @@ KINDS = ("assign", "access", "hex", "literal")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8,
              "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "auth": 0.6, "private": 0.5, "key": 0.5,
              "access": 0.4, "signing": 0.4}
-PAIR = re.compile(r"""([A-Za-z_][\w.-]{0,63})["']?[ \t]{0,8}(?::=|=>|=|:)[ \t]{0,8}(?:"([^"\n]{6,512})"|'([^'\n]{6,512})'|([\w+/.=-]{2,512}))""",
+PAIR = re.compile(r"""([A-Za-z_][\w.-]{0,63})["']?[ \t]{0,8}(?::=|=>|=|:)[ \t]{0,8}(?:"([^"\n]{6,512})"|'([^'\n]{6,512})'|([\w+/.=-]{1,512}))""",
                   re.ASCII)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|<.*>|\$\{.*\}|your.*|example.*|changeme|none|null|true|false)$")
