@@ -29,59 +29,38 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-# A key group with more rows than this is numbered across the cluster
-# instead of being sorted inside one window task.
-HOT_GROUP_ROWS = 1_000_000
-
-
-def hot_keys(df: DataFrame, key: str, max_rows: int = HOT_GROUP_ROWS) -> Column | None:
-    """Condition selecting rows of keys with more than ``max_rows`` rows, or
-    None when there are none. Counted with a partial aggregation; at most
-    ``rows / max_rows`` keys reach the driver."""
-    big = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > max_rows)
-           .select(key).collect())
-    if not big:
-        return None
-    values = [r[0] for r in big if r[0] is not None]
-    cond = F.col(key).isin(values) if values else F.lit(False)
-    return cond | F.col(key).isNull() if any(r[0] is None for r in big) else cond
-
-
-def next_in_key(df: DataFrame, key: str, order: list[str], value: str, name: str,
-                max_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Add ``name``: ``value`` of the next row of the same key (NULL key rows
-    form one group) in ascending ``order``, ties broken on all columns;
-    NULL on a key's last row.
-
-    Ordinary keys use one window per key. Keys with more than ``max_rows``
-    rows are numbered by ``global_sequence`` and each row is matched with
-    the row numbered one higher, an equi-join on a unique number, so no task
-    ever holds a whole hot key.
+def next_in_key(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the ``value`` of the next row of the same key in ascending
+    ``value`` (NULL first), ties broken on all other columns; NULL on a key's
+    last row. Rows with a NULL key form one group.
+
+    Only the distinct values of a key pass through a window. Rows tied on a
+    value are followed by one another, so each has that value as its next,
+    except the last of them, which gets the next distinct value. Identical
+    rows are counted before they are shuffled, and a key with very many rows
+    is spread by its values.
     """
-    keys = [F.col(c).asc_nulls_first() for c in order] + _tiebreak(df, [key] + order)
-    w = Window.partitionBy(key).orderBy(*keys)
-    hot = hot_keys(df, key, max_rows)
-    if hot is None:
-        return df.withColumn(name, F.lead(value).over(w))
-    cool = df.filter(~hot).withColumn(name, F.lead(value).over(w))
-    numbered = global_sequence(df.filter(hot), [key] + order, "_seq")
-    following = numbered.select((F.col("_seq") - 1).alias("_seq"), F.col(key).alias("_next_key"),
-                                F.col(value).alias("_next_value"))
-    hot_rows = (numbered.join(following, "_seq", "left")
-                .withColumn(name, F.when(F.col(key).eqNullSafe(F.col("_next_key")), F.col("_next_value")))
-                .drop("_seq", "_next_key", "_next_value"))
-    return cool.unionByName(hot_rows)
-
-
-def rebuild_validity(df: DataFrame, key: str, start: str, end: str,
-                     max_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    cols = df.columns
+    rest = F.struct(*[F.col(c) for c in cols if c not in (key, value)], F.lit(0).alias("_"))
+    rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_rest", rest)
+    w = Window.partitionBy("_key").orderBy(F.col("_value").asc_nulls_first())
+    steps = (rows.groupBy(F.col(key).alias("_key"), F.col(value).alias("_value")).agg(F.max("_rest").alias("_last"))
+             .withColumn("_next", F.lead("_value").over(w)))
+    joined = rows.join(steps, F.col(key).eqNullSafe(F.col("_key")) & F.col(value).eqNullSafe(F.col("_value")))
+    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+            .withColumn(name, F.when(F.col("_rest").eqNullSafe(F.col("_last")) & (F.col("_copy") == F.col("_copies")),
+                                     F.col("_next")).otherwise(F.col(value)))
+            .select(*cols, name))
+
+
+def rebuild_validity(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Set ``end`` to the day before the next version of the same key starts.
 
     Versions are ordered by start (NULL first); the last version stays open
     (NULL end). The previous value of ``end`` is ignored.
     """
     base = df.withColumn(end, F.lit(None).cast("date"))
-    nxt = next_in_key(base, key, [start], start, "_next_start", max_rows)
+    nxt = next_in_key(base, key, start, "_next_start")
     return nxt.withColumn(end, F.date_sub(F.col("_next_start"), 1)).drop("_next_start").select(*df.columns)
 
 

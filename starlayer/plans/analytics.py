@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.bands import cost_band, customer_segment
 from starlayer.functions.dates import month_start, months_crossed
-from starlayer.functions.numbers import percent, tdiv
+from starlayer.functions.numbers import percent, tdiv, share_label
 from starlayer.operators.joins import as_of_join
 from starlayer.operators.ranking import global_sequence, next_in_key
 from starlayer.operators.windows import (compare_to_average, compare_to_previous, grand_total,
@@ -153,7 +153,10 @@ def seasonal_sales(fact: DataFrame) -> DataFrame:
     grouped = (dated(fact).groupBy(F.month("order_date").alias("order_month"))
                .agg(F.sum("sales_amount").cast("long").alias("total_sales"),
                     F.sum("quantity").cast("long").alias("total_quantity")))
-    return share_of_total(grouped, "total_sales", "percentage")
+    # The total is taken from the grouped months, thirteen rows at most, so sales are read once.
+    overall = F.sum("total_sales").over(Window.partitionBy())
+    return grouped.withColumn("_all", overall).select(
+        *grouped.columns, share_label(F.col("total_sales"), F.col("_all")).alias("percentage"))
 
 
 def product_line_sales(enriched: DataFrame) -> DataFrame:
@@ -247,7 +250,7 @@ def product_revenue_pareto(report: DataFrame) -> DataFrame:
                             (-F.col("total_sales")).alias("_neg_sales")))
     ranked = global_sequence(ranked_input, ["_neg_sales", "product_key"], "sales_rank",
                              running={"cumulative_sales": "total_sales"})
-    out = ranked.withColumn("_all", grand_total(ranked_input, "total_sales"))
+    out = ranked.withColumn("_all", grand_total(ranked, "total_sales"))
     out = out.withColumn("cumulative_pct", percent("cumulative_sales", "_all"))
     previous_pct = percent(F.col("cumulative_sales") - F.col("total_sales"), F.col("_all"))
     return out.select("product_key", "product_name", "total_sales",
@@ -346,7 +349,7 @@ def product_versions(products: DataFrame) -> DataFrame:
     unique = (keyed.withColumn("_rn", F.row_number().over(pick)).filter("_rn = 1")
               .select("_number", F.col("prd_id").alias("version_id"), F.col("prd_cost").alias("version_cost"),
                       F.col("prd_start_dt").alias("valid_from")))
-    return next_in_key(unique, "_number", ["valid_from"], "valid_from", "valid_until")
+    return next_in_key(unique, "_number", "valid_from", "valid_until")
 
 
 def sales_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     Columns bind by position and the header row is skipped, not matched.
     Quotes carry no meaning and padding is kept, exactly as a bulk load
-    would store it. An empty field is NULL. A row that does not fit the
+    would store it. An empty field is NULL, and a timestamp may
+    leave out its time. A row that does not fit the
     schema fails the read (``FAILFAST``) rather than turning into NULLs.
     """
     return (spark.read
@@ -33,7 +34,7 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss]")
             .csv(path))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -108,20 +109,33 @@ def test_window_comparisons_hand_computed(spark):
     assert sorted(tuple(r) for r in shares.collect()) == [("x", 1, 4, "25%"), ("y", 3, 4, "75%")]
 
 
-def test_next_in_key_same_for_hot_and_ordinary_keys(spark):
+def test_next_in_key_keeps_every_row_of_a_dominant_key_and_of_no_key(spark):
     import random
     from starlayer.operators.ranking import next_in_key
     rng = random.Random(3)
-    # Made-up rows: one key holds most rows, a NULL key group, ties on the order column.
-    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), rng.randint(0, 30), rng.randint(0, 5)) for _ in range(300)]
-    df = spark.createDataFrame(rows, "k string, t int, v int").repartition(4)
-    window = next_in_key(df, "k", ["t"], "t", "nt").select("k", "t", "v", "nt").collect()
-    split = next_in_key(df, "k", ["t"], "t", "nt", max_rows=20).select("k", "t", "v", "nt").collect()
-    assert sorted(window, key=str) == sorted(split, key=str)
-    by_key = {}
-    for k, t, v in rows:
-        by_key.setdefault(k, []).append(t)
-    for k, t, v, nt in (tuple(r) for r in window):
-        later = sorted(x for x in by_key[k])
-        assert nt is None or nt >= t
-        assert nt is not None or t == later[-1]
+    # Made-up rows: one key holds most rows, a few have no key, and many tie or repeat.
+    rows = [(rng.choice(["hot"] * 30 + ["a", "b", None]), rng.choice([None, *range(30)]), rng.randint(0, 5)) for _ in range(600)]
+    assert any(k is None for k, _, _ in rows)
+    got = [tuple(r) for r in next_in_key(spark.createDataFrame(rows, "k string, t int, v int").repartition(4), "k", "t", "nt").collect()]
+    expected = []
+    order = lambda r: tuple((x is not None, x or 0) for x in r[1:])
+    for key in {k for k, _, _ in rows}:
+        own = sorted((r for r in rows if r[0] == key), key=order)
+        expected += [(*r, n) for r, n in zip(own, [r[1] for r in own[1:]] + [None])]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_csv_timestamps_load_with_and_without_time(spark, tmp_path):
+    from starlayer.sources.extracts import read_extract
+    # Made-up product lines in the format that the source system exports.
+    lines = ["prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt",
+             "1,AC-HE-HL-1,Helmet,12,S ,2011-07-01,2012-06-30", "2,AC-HE-HL-1,Helmet,,S ,2012-07-01 00:00:00,"]
+    good = tmp_path / "good.csv"
+    good.write_text("\n".join(lines) + "\n")
+    rows = read_extract(spark, str(good), "crm_prd_info").orderBy("prd_id").collect()
+    assert [str(r["prd_start_dt"]) for r in rows] == ["2011-07-01 00:00:00", "2012-07-01 00:00:00"]
+    assert rows[1]["prd_end_dt"] is None
+    broken = tmp_path / "broken.csv"
+    broken.write_text("\n".join([lines[0], "1,AC-HE-HL-1,Helmet,12,S ,2011-13-41,"]) + "\n")
+    with pytest.raises(Exception, match="(?i)malformed|parse"):
+        read_extract(spark, str(broken), "crm_prd_info").collect()
