@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.llm.linear import fit_logistic, sigmoid
+from starlayer.llm.texts import by_bytes
 
 # Insults that vote from the start, as whole words.
 SEEDS = ("idiot", "moron", "stupid", "loser", "pathetic", "worthless", "disgusting", "scum", "trash", "clown")
@@ -59,7 +60,7 @@ def mine_terms(sample: DataFrame, max_terms: int = MAX_VOTERS) -> list[str]:
     most ``max_terms`` reach the driver.
     """
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches, "text"):
             seen: dict[str, list[int]] = {}
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for t in _terms(set(WORDS((text or "").lower()))):
@@ -113,7 +114,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column, id_col: st
     index = {t: i for i, t in enumerate(terms)}
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches, "text"):
             rows = [np.flatnonzero(_votes(t or "", index)).tolist() for t in batch.column(0).to_pylist()]
             yield pa.record_batch([pa.array(rows, pa.list_(pa.int32())), batch.column(1)], names=["hits", "label"])
 
@@ -136,7 +137,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     def score(texts: pa.Array) -> pa.Array:
         short = {t[:4] for t in weights}
         out = []
-        for text in texts.to_pylist():
+        for text in (t for at in range(0, len(texts), 500) for t in texts.slice(at, 500).to_pylist()):
             hits = set()
             for w in set(WORDS((text or "").lower())):
                 if w[:4] in short:
