@@ -28,7 +28,7 @@ from starlayer.llm.texts import by_bytes, utf8
 SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 BEFORE_SPACE = [c + " " for c in SPACES]
 ANY_PIECES = re.compile(f"[{SPACES}]?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -126,11 +126,11 @@ def _byte_letters() -> dict[str, int]:
 class BytePairCodec:
     """Exact BPE by backtracking over the longest vocabulary matches.
 
-    An automaton finds every token at every place of a word. From left to
-    right the longest match is taken whose pair with the token before it
-    is compatible: merging the two tokens' bytes gives just these two
-    tokens. When no match fits, the place is marked dead and the token
-    before it gives way to a shorter one, so each place is left at most
+    An automaton finds the longest tokens of a word from left to right. They
+    stand if each pair of neighbours is compatible: merging the two tokens'
+    bytes gives just these two tokens. Otherwise the longest compatible token
+    is taken at each place. When none fits, the place is marked dead and the
+    token before it gives way to a shorter one, so each place is left at most
     once for each of its matches. Decoding joins slices of one byte table.
     """
 
@@ -152,11 +152,14 @@ class BytePairCodec:
             table[i] = token.encode()
         self.automaton = ahocorasick.Automaton()
         for b, i in self.id_of.items():
-            self.automaton.add_word(b.decode("latin-1"), (len(b), i))
+            self.automaton.add_word(b.decode("latin-1"), i)
         self.automaton.make_automaton()
         self.table = table
         self.bytes = self._offset_table(table)
         self.decimals = self._offset_table([b"%d," % i for i in range(size)])
+        self.size = list(map(len, table))
+        self.longest = _Cache(self._longest)
+        self.shorter = _Cache(lambda token: self._longest(table[token][:-1].decode("latin-1")))
         self.compatible = _Cache(self._compatible)
         self.known = _Cache(self._piece)
         self.known_words = _Cache(self._word)
@@ -177,27 +180,33 @@ class BytePairCodec:
 
     def encode_word(self, word: bytes) -> list[int]:
         """Token ids of one word of the split pattern."""
-        found: list[list[tuple[int, int]]] = [[] for _ in word]
-        for end, (n, i) in self.automaton.iter(word.decode("latin-1")):
-            found[end - n + 1].append((n, i))
-        out, at, dead = [], [0], set()
-        left = [found[0].copy()]
+        letters = word.decode("latin-1")
+        longest = [i for _, i in self.automaton.iter_long(letters)]
+        if all(map(self.compatible.__getitem__, zip(longest, longest[1:]))):
+            return longest  # no step back is needed
+        out, at, dead, token = [], [0], set(), longest[0]
         while at[-1] < len(word):
-            while left[-1]:
-                n, token = left[-1].pop()
-                if at[-1] + n not in dead and (not out or self.compatible[out[-1], token]):
-                    out.append(token)
-                    at.append(at[-1] + n)
-                    left.append(found[at[-1]].copy() if at[-1] < len(word) else [])
-                    break
+            while token >= 0 and (at[-1] + self.size[token] in dead or out and not self.compatible[out[-1], token]):
+                token = self.shorter[token]
+            if token >= 0:
+                out.append(token)
+                at.append(at[-1] + self.size[token])
+                rest = letters[at[-1]:]
+                token = self.longest[rest[:self.automaton.longest_prefix(rest)]] if rest else -1
             else:
                 dead.add(at.pop())
-                left.pop()
-                out.pop()
+                token = self.shorter[out.pop()]
         return out
 
+    def _longest(self, letters: str) -> int:
+        """The longest token that ``letters`` begin with, or -1."""
+        return next((self.id_of[b] for n in range(len(letters), 0, -1)
+                     if (b := letters[:n].encode("latin-1")) in self.id_of), -1)
+
     def _piece(self, piece: str) -> bytes:
-        return b"".join(map(self.known_words.__getitem__, self.words(piece)))
+        words = self.words(piece)
+        # A piece that is one word is remembered as a piece; keeping it as a word too would double the memory.
+        return self._word(piece) if len(words) == 1 else b"".join(map(self.known_words.__getitem__, words))
 
     def _word(self, word: str) -> bytes:
         return array("i", self.encode_word(word.encode())).tobytes()
