@@ -250,7 +250,8 @@ def category_yearly_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_margin_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Yearly revenue, cost of goods and margin, costed at the version valid on each order date."""
-    return analytics.sales_margin_by_year(clean_sales(spark, root), clean_products(spark, root))
+    products = silver.clean_products(read_source(spark, root, "crm_prd_info"), missing_cost=None)
+    return analytics.sales_margin_by_year(clean_sales(spark, root), products)
 
 
 def yearly_active_customers_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -356,22 +356,26 @@ def sales_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly revenue, cost of goods and gross margin, each dated sales line
     costed at the product version valid on its order date.
 
-    Lines whose product has no version on that date are counted apart and
-    left out of cost, margin and the margin's revenue base.
+    Lines whose product has no version on that date, and lines whose version
+    has no known cost (NULL), are counted apart and left out of cost, margin
+    and the margin's revenue base.
     """
     lines = sales.filter(F.col("sls_order_dt").isNotNull()).select(
         F.year("sls_order_dt").alias("order_year"), "sls_order_dt", "sls_prd_key", "sls_sales", "sls_quantity")
     costed = as_of_join(lines, product_versions(products), F.upper(F.rtrim("sls_prd_key")), F.col("_number"),
                         F.col("sls_order_dt"), "valid_from", "valid_until")
-    matched = F.col("valid_from").isNotNull()
+    found = F.col("valid_from").isNotNull()
+    matched = found & F.col("version_cost").isNotNull()
     yearly = costed.groupBy("order_year").agg(
         F.sum("sls_sales").cast("long").alias("total_sales"),
         F.count_if(matched).alias("matched_lines"),
-        F.count_if(~matched).alias("unmatched_lines"),
+        F.count_if(~found).alias("unmatched_lines"),
+        F.count_if(found & ~matched).alias("unknown_cost_lines"),
         F.sum(F.when(matched, F.col("sls_quantity").cast("long") * F.col("version_cost"))).cast("long")
          .alias("cost_of_goods"),
         F.sum(F.when(matched, F.col("sls_sales"))).cast("long").alias("_matched_sales"))
     margin = F.col("_matched_sales") - F.col("cost_of_goods")
-    return yearly.select("order_year", "total_sales", "matched_lines", "unmatched_lines", "cost_of_goods",
+    return yearly.select("order_year", "total_sales", "matched_lines", "unmatched_lines",
+                         "unknown_cost_lines", "cost_of_goods",
                          margin.alias("gross_margin"),
                          percent(margin, F.col("_matched_sales")).alias("margin_pct"))

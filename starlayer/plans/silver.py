@@ -55,13 +55,14 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 
 def clean_products(raw: DataFrame, category_chars: int = 5, number_from: int = 7,
-                   missing_cost: int = 0) -> DataFrame:
+                   missing_cost: int | None = 0) -> DataFrame:
     """Split the product key, fill missing cost, decode the line, rebuild end dates.
 
     The raw key is a category id (first ``category_chars`` characters, with
     ``-`` for ``_``) followed by the product number (from character
     ``number_from``). Raw end dates are unreliable, so each version of a raw
     key ends the day before the next version starts; the last stays open.
+    With ``missing_cost=None`` an unknown cost stays NULL.
     """
     staged = raw.select(
         F.col("prd_id").cast("long").alias("prd_id"),
