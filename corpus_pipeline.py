@@ -19,7 +19,7 @@ from starlayer.session import fresh_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold; the model learns from the labelled tables."""
-    model = toxicity.fit_toxicity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"), ~HELD_OUT)
+    model = toxicity.fit_toxicity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"), ~F.expr(HELD_OUT))
     return toxicity.score_toxicity(docs, model).filter(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
 
 

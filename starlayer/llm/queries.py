@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starlayer.llm import contamination, exact, licenses, lines, near, quality, secrets, tokens, toxicity
 
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+# SQL condition on the rows whose labels are kept for testing.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
 TOXIC_FROM = 0.7
 
 
@@ -67,7 +68,7 @@ def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of each document by a model that never saw the held-out third of the labels."""
     docs = read(spark, root, "documents")
-    model = toxicity.fit_toxicity(docs, read(spark, root, "labels"), ~HELD_OUT)
+    model = toxicity.fit_toxicity(docs, read(spark, root, "labels"), ~F.expr(HELD_OUT))
     return toxicity.score_toxicity(docs, model).select(
-        "doc_id", HELD_OUT.alias("held_out"), F.col("toxicity").alias("score"),
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
