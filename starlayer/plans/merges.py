@@ -5,11 +5,14 @@ the full cleansing, so a merged table equals a full rebuild). Sales lines
 merge by order number: an order the batch re-sends replaces all of that
 order's lines. Each batch carries an id, and a batch already recorded in
 the table's merge log is skipped, so re-applying a batch changes nothing.
-
-Both tables are stored in hash buckets of their merge key (an internal
-``_bucket`` partition column). An upsert reads only the buckets its batch
-touches and overwrites only those partitions, so its cost follows the
-batch, not the size of the table.
+Sales lines also keep the id of their batch: a batch that stopped before it
+was recorded replaces its own lines when it runs again.
+
+Both tables are stored in partitions (an internal ``_bucket`` column):
+customers by a hash of their id, sales by ranges of the order number, since
+order numbers follow time and a batch mostly holds recent orders. An upsert
+reads and overwrites only the partitions its batch touches, so its cost
+follows the batch, not the size of the table.
 """
 
 from __future__ import annotations
@@ -23,13 +26,22 @@ from starlayer.sources.warehouse import Warehouse
 
 LOG_SCHEMA = "table_name STRING, batch_id STRING"
 BUCKET = "_bucket"
-# Merge key of each silver table that takes upserts.
-MERGE_KEYS = {"crm_cust_info": "cst_id", "crm_sales_details": "sls_ord_num"}
+BATCH = "_batch"
+# Silver tables that take upserts.
+MERGE_TABLES = ("crm_cust_info", "crm_sales_details")
+
 
+def bucketed(df: DataFrame, table: str, warehouse: Warehouse, batch_id: str | None = None) -> DataFrame:
+    """Add the storage columns of a table that takes upserts.
 
-def bucketed(df: DataFrame, table: str, buckets: int) -> DataFrame:
-    """Add the storage bucket of a table's merge key (NULL keys share one bucket)."""
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(MERGE_KEYS[table])), F.lit(buckets)).cast("int"))
+    Orders without a readable number have a partition of their own, which
+    is written as several files when it is large.
+    """
+    if table == "crm_cust_info":
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64("cst_id"), F.lit(warehouse.buckets)).cast("int"))
+    number = F.regexp_extract("sls_ord_num", "([0-9]+)$", 1).try_cast("long")
+    order_range = F.call_function("div", number, F.lit(warehouse.order_range).cast("long"))
+    return df.withColumns({BATCH: F.lit(batch_id).cast("string"), BUCKET: F.coalesce(order_range, F.lit(-1).cast("long"))})
 
 
 def for_bucket_write(df: DataFrame) -> DataFrame:
@@ -39,19 +51,19 @@ def for_bucket_write(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", BUCKET)
 
 
-def silver_layout(frames: dict[str, DataFrame], buckets: int) -> tuple[dict[str, DataFrame], dict[str, str]]:
-    """Silver frames as stored: merge tables get their bucket column.
+def silver_layout(frames: dict[str, DataFrame], warehouse: Warehouse) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Silver frames as stored: merge tables get their storage columns.
 
     Returns the frames and the partition column of each bucketed table.
     """
-    stored = {t: (for_bucket_write(bucketed(df, t, buckets)) if t in MERGE_KEYS else df)
+    stored = {t: (for_bucket_write(bucketed(df, t, warehouse)) if t in MERGE_TABLES else df)
               for t, df in frames.items()}
-    return stored, {t: BUCKET for t in MERGE_KEYS if t in frames}
+    return stored, {t: BUCKET for t in MERGE_TABLES if t in frames}
 
 
 def store_silver(warehouse: Warehouse, table: str, df: DataFrame, layer: str = "silver") -> int:
     """Full refresh of one silver merge table in its bucketed layout."""
-    return warehouse.replace(layer, table, for_bucket_write(bucketed(df, table, warehouse.buckets)),
+    return warehouse.replace(layer, table, for_bucket_write(bucketed(df, table, warehouse)),
                              partition_by=BUCKET)
 
 
@@ -74,10 +86,10 @@ def _record(warehouse: Warehouse, layer: str, table: str, batch_id: str) -> None
 
 
 def _touched(warehouse: Warehouse, layer: str, table: str, batch: DataFrame) -> DataFrame | None:
-    """Existing rows of the buckets the batch touches, or None for an empty batch.
+    """Existing rows of the partitions the batch touches, or None for an empty batch.
 
-    The touched bucket numbers (at most ``warehouse.buckets`` of them) are
-    listed first, so the read prunes every other partition.
+    The numbers of the touched partitions are listed first (never more than
+    the table has), so the read prunes every other one.
     """
     touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
     if not touched:
@@ -94,7 +106,7 @@ def upsert_customers(warehouse: Warehouse, batch_raw: DataFrame, batch_id: str |
     """
     if batch_id is not None and _already_applied(warehouse, layer, table, batch_id):
         return 0
-    records = bucketed(customer_records(batch_raw), table, warehouse.buckets)
+    records = bucketed(customer_records(batch_raw), table, warehouse)
     existing = _touched(warehouse, layer, table, records)
     rows = 0
     if existing is not None:
@@ -109,17 +121,18 @@ def upsert_orders(warehouse: Warehouse, batch_raw: DataFrame, batch_id: str,
                   layer: str = "silver", table: str = "crm_sales_details") -> int:
     """Merge raw sales lines into silver sales in place, by order number.
 
-    Lines without an order number are appended, which is why a batch is
-    applied at most once (recorded by ``batch_id``). Returns the number of
-    rows rewritten (those of the touched buckets).
+    Lines without an order number are appended. They match no order, so a
+    batch that runs again after a stop finds those it left by ``batch_id``.
+    Returns the number of rows rewritten (those of the touched partitions).
     """
     if _already_applied(warehouse, layer, table, batch_id):
         return 0
-    lines = bucketed(clean_sales(batch_raw), table, warehouse.buckets)
+    lines = bucketed(clean_sales(batch_raw), table, warehouse, batch_id)
     existing = _touched(warehouse, layer, table, lines)
     rows = 0
     if existing is not None:
-        merged = pin(replace_groups(existing, lines, "sls_ord_num"))
+        others = existing.filter(~F.col(BATCH).eqNullSafe(F.lit(batch_id)))
+        merged = pin(replace_groups(others, lines, "sls_ord_num"))
         rows = warehouse.replace_partitions(layer, table, for_bucket_write(merged), BUCKET)
     _record(warehouse, layer, table, batch_id)
     return rows

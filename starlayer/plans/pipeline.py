@@ -58,12 +58,11 @@ def load_silver(warehouse: Warehouse, as_of: dt.date | str | None = None,
                 price_as_written: bool = False) -> list[TableWrite]:
     """Rebuild the six silver tables from bronze.
 
-    Customers and sales are stored in buckets of their merge key so later
-    upserts rewrite only the buckets they touch.
+    Customers and sales are stored in partitions by their merge key so later
+    upserts rewrite only the partitions they touch.
     """
     bronze = warehouse.tables("bronze", EXTRACTS)
-    frames, partitioning = silver_layout(silver.build_silver(bronze, as_of, price_as_written),
-                                         warehouse.buckets)
+    frames, partitioning = silver_layout(silver.build_silver(bronze, as_of, price_as_written), warehouse)
     return refresh_tables(warehouse, "silver", frames, partitioning=partitioning)
 
 

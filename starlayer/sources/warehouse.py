@@ -3,7 +3,9 @@
 A warehouse is a root folder on shared storage with one sub-folder per
 layer (bronze, silver, gold, quality). Each table is a Parquet folder that
 is also registered in the session catalog as ``<layer>.<table>``, so SQL
-users query it by name. Every write is a full refresh: the table's
+users query it by name. A table stored in partitions is registered as a view
+of its folder without the storage columns, so the name always shows what the
+last upsert left. Every write is a full refresh: the table's
 contents are replaced, so running a load twice leaves the same table.
 """
 
@@ -44,13 +46,14 @@ class LoadFailed(RuntimeError):
 class Warehouse:
     """Layered tables below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32, order_range: int = 10_000):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Tables that take upserts are stored in this many buckets of their
-        # merge key; the number is part of the layout and must not change
+        # Customers are stored in this many buckets, sales in ranges of this
+        # many order numbers. Both are part of the layout and must not change
         # between a full load and later upserts.
         self.buckets = buckets
+        self.order_range = order_range
 
     def create_layers(self, layers: tuple[str, ...] = LAYERS) -> None:
         """Create the layer namespaces if absent; existing ones are left alone."""
@@ -70,10 +73,27 @@ class Warehouse:
         obs = Observation(f"write_{layer}_{table}_{uuid.uuid4().hex[:8]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
+            writer.option("partitionOverwriteMode", "static").partitionBy(partition_by).save(self.path(layer, table))
+            rows = int(obs.get["rows"])
+            self._publish(layer, table, df, rows)
+            return rows
         writer.option("path", self.path(layer, table)).saveAsTable(f"{layer}.{table}")
         return int(obs.get["rows"])
 
+    def _publish(self, layer: str, table: str, df: DataFrame, rows: int) -> None:
+        """Register a partitioned table by name, without its storage columns.
+
+        The view lists the folder whenever it is read. A folder without rows
+        has no files to take a schema from, so its view states the types.
+        """
+        fields = [f for f in df.schema.fields if not f.name.startswith("_")]
+        if rows:
+            body = f"SELECT {', '.join(f'`{f.name}`' for f in fields)} FROM parquet.`{self.path(layer, table)}`"
+        else:
+            typed = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            body = f"SELECT {typed} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {body}")
+
     def replace_partitions(self, layer: str, table: str, df: DataFrame, partition_by: str) -> int:
         """Replace only the partitions of a partitioned table that ``df`` has
         rows for; every other partition is left untouched. Returns rows written."""
@@ -81,7 +101,10 @@ class Warehouse:
         (df.observe(obs, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).format("parquet").save(self.path(layer, table)))
-        return int(obs.get["rows"])
+        rows = int(obs.get["rows"])
+        if rows:
+            self._publish(layer, table, df, rows)
+        return rows
 
     def table(self, layer: str, table: str, internal: bool = False, schema=None) -> DataFrame:
         """Read a table of this warehouse.

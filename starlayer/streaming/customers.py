@@ -23,8 +23,7 @@ def ensure_customer_table(warehouse: Warehouse, layer: str = "silver", table: st
     spark = warehouse.spark
     warehouse.create_layers((layer,))
     # Appending no rows creates the table folder when absent and changes nothing otherwise.
-    empty = bucketed(customer_records(spark.createDataFrame([], bronze_schema("crm_cust_info"))), table,
-                     warehouse.buckets)
+    empty = bucketed(customer_records(spark.createDataFrame([], bronze_schema("crm_cust_info"))), table, warehouse)
     empty.write.mode("append").partitionBy(BUCKET).parquet(warehouse.path(layer, table))
 
 
@@ -42,5 +41,5 @@ def stream_customers(warehouse: Warehouse, landing: str, checkpoint: str,
              .trigger(availableNow=True).start())
     _run(query)
     schema = bucketed(customer_records(spark.createDataFrame([], bronze_schema("crm_cust_info"))),
-                      "crm_cust_info", warehouse.buckets).schema
+                      "crm_cust_info", warehouse).schema
     return warehouse.table("silver", "crm_cust_info", schema=schema).drop(BUCKET)
