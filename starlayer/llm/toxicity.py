@@ -102,13 +102,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column, id_col: st
     """Train on at most about ``max_rows`` labelled documents that satisfy ``allowed``.
 
     Rows are chosen by a hash of their id, so that a rerun takes the same ones.
+    Their ids are few enough to broadcast, so no text is shuffled.
     Without labelled rows the seed lexicon decides alone.
     """
     chosen = labels.filter(allowed & F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
     share = min(1.0, max_rows / max(1, chosen.count()))
-    chosen = chosen.filter(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(chosen, "_id")
+    chosen = chosen.filter(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
+    sample = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "_id")
               .select("text", "label"))
     terms = tuple(dict.fromkeys([s + " " for s in SEEDS] + mine_terms(sample)))
     index = {t: i for i, t in enumerate(terms)}
