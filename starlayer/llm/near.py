@@ -1,11 +1,12 @@
 """Near duplicates: weighted MinHash over TF-IDF shingles, verified exactly.
 
-Each text becomes a weighted set of five-word shingles; a shingle weighs by
-how few documents hold it, so shared boilerplate counts little. Improved
-consistent weighted sampling draws samples that two texts share with the
-probability of their weighted Jaccard similarity. Texts that agree on a
-band of samples meet in a bucket, where their similarity is computed
-exactly. Links form classes; copies of one word sequence are a single node.
+Each text becomes a weighted set of five-word shingles; a shingle weighs a
+little more the fewer documents hold it, so texts meet less often over shared
+boilerplate. Improved consistent weighted sampling draws samples that two
+texts share with the probability of their weighted Jaccard similarity. Texts
+that agree on a band of samples meet in a bucket, where their plain Jaccard
+similarity is computed exactly and decides. Links form classes; copies of one
+word sequence are a single node.
 """
 
 from __future__ import annotations
@@ -22,9 +23,13 @@ from starlayer.llm.texts import by_bytes, mix, shingle_hashes, text_key, word_ha
 from starlayer.session import fresh_dir, shared_dir
 
 SIMILARITY = 0.8
-BANDS, ROWS = 9, 3  # two texts of similarity 0.8 meet in a band with probability 0.998
+# The rarest shingle weighs this much against the commonest. Two texts of plain similarity s thus have a
+# weighted one of s / (s + (1 - s) * RAREST) or more, 0.76 for 0.8, however many near copies they have.
+RAREST = 1.25
+BANDS, ROWS = 11, 3  # two texts of weighted similarity 0.76 meet in a band with probability 0.998
 TABLE_BITS = 18  # document frequencies are kept per hashed shingle, a table of fixed size
 _MASK = (1 << TABLE_BITS) - 1
+_ROUNDING = 1e-9
 _U = np.uint64
 _RNG = np.random.default_rng(11)
 _GAMMA = np.sort(_RNG.gamma(2, 1, 1 << 16)).astype(np.float32)
@@ -48,7 +53,7 @@ def elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_weights(docs: DataFrame, text_col: str) -> np.ndarray:
-    """Inverse document frequency per hashed shingle, counted over all documents."""
+    """Weight per hashed shingle, 1 to ``RAREST``, by its inverse document frequency over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = np.zeros(_MASK + 1, np.int64), 0
         for batch in by_bytes(batches, "text"):
@@ -65,7 +70,7 @@ def shingle_weights(docs: DataFrame, text_col: str) -> np.ndarray:
     total = int(held[slots < 0].sum())
     out = np.zeros(_MASK + 1)
     out[slots[slots >= 0]] = held[slots >= 0]
-    return np.log((total + 2) / (out + 1)).astype(np.float32)
+    return (1 + (RAREST - 1) * np.log((total + 2) / (out + 1)) / np.log(total + 2)).astype(np.float32)
 
 
 def sample_bands(own: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -88,18 +93,17 @@ def sample_bands(own: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> n
 
 @dataclass
 class _Cluster:
-    leader: tuple[int, np.ndarray, float]
+    leader: tuple[int, np.ndarray]
     members: list = field(default_factory=list)
 
 
-def similarity(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two element sets."""
-    both = weights[np.intersect1d(a, b, assume_unique=True) & _MASK].sum()
-    return float(both / (weights[a & _MASK].sum() + weights[b & _MASK].sum() - both))
+def similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of two element sets."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / (len(a) + len(b) - both)
 
 
-def link_bucket(bucket: list[tuple[int, np.ndarray]], weights: np.ndarray, threshold: float
-                ) -> tuple[list[tuple[int, int]], list[int]]:
+def link_bucket(bucket: list[tuple[int, np.ndarray]], threshold: float) -> tuple[list[tuple[int, int]], list[int]]:
     """Verified links of a bucket, and the places of its cluster leaders.
 
     A text is compared with every leader. Distance obeys the triangle
@@ -108,23 +112,23 @@ def link_bucket(bucket: list[tuple[int, np.ndarray]], weights: np.ndarray, thres
     """
     clusters, links, leaders = [], [], []
     for place, (node, own) in enumerate(bucket):
-        weight, found = float(weights[own & _MASK].sum()), False
+        found = False
         for c in clusters:
-            other, theirs, their_weight = c.leader
-            if min(weight, their_weight) < (2 * threshold - 1) * max(weight, their_weight):
+            other, theirs = c.leader
+            if min(len(own), len(theirs)) < (2 * threshold - 1 - _ROUNDING) * max(len(own), len(theirs)):
                 continue
-            s = similarity(own, theirs, weights)
+            s = similarity(own, theirs)
             if s >= threshold:
                 links.append((node, other))
                 if not found:
                     c.members.append((node, own))
                 found = True
-            elif s >= 2 * threshold - 1:
-                near = next((m for m, set_ in c.members if similarity(own, set_, weights) >= threshold), None)
+            elif s >= 2 * threshold - 1 - _ROUNDING:
+                near = next((m for m, set_ in c.members if similarity(own, set_) >= threshold), None)
                 if near is not None:
                     links.append((node, near))
         if not found:
-            clusters.append(_Cluster((node, own, weight)))
+            clusters.append(_Cluster((node, own)))
             leaders.append(place)
     return links, leaders
 
@@ -152,7 +156,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     threshold: float = SIMILARITY) -> DataFrame:
     """``id, class_id, class_size, kept`` for every row: texts joined by links of
-    weighted similarity ``threshold`` or more share the smallest id as class.
+    similarity ``threshold`` or more share the smallest id as class.
 
     Case and punctuation do not count. Texts without words, NULL ones
     included, only equal identical texts. Ids are whole numbers; the row
@@ -195,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Links (``other`` set) of each bucket; of the first and last one also the leaders."""
             def close(key, bucket, edge):
-                links, leaders = link_bucket([(n, np.frombuffer(e, np.uint32)) for n, e in bucket], table.value, threshold)
+                links, leaders = link_bucket([(n, np.frombuffer(e, np.uint32)) for n, e in bucket], threshold)
                 rows = [(*key, a, None, b) for a, b in links]
                 return rows + [(*key, *bucket[i], None) for i in leaders if edge and not edges_only]
 

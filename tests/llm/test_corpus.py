@@ -103,6 +103,16 @@ def test_near_copies_share_a_class_and_others_do_not(spark, prose, documents):
     assert near.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_in_a_large_group_share_a_class(spark, prose):
+    base = prose(600, 1).split()
+
+    def copy(i):  # about 0.85 similar to the base, with edits of its own
+        return " ".join(f"edit{i}x{at}" if at % 60 == i % 60 else w for at, w in enumerate(base))
+    rows = [(0, " ".join(base))] + [(i, copy(i)) for i in range(1, 100)] + [(i, prose(100, i)) for i in range(100, 300)]
+    got = {r["doc_id"]: r["class_id"] for r in near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == (0 if i < 100 else i) for i in got)
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark, prose, documents):
     items = spark.createDataFrame([(i, prose(15 + i, 500 + i)) for i in range(30)] + [(98, None), (99, "")], "item_id long, text string")
     rows = [(1000 + i, prose(3000, i) + " " + prose(15 + i, 500 + i).translate(UPPER) + ". " + prose(2000, 60 + i)) for i in range(30)]
