@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,6 +135,127 @@ def link_bucket(bucket: list[tuple[int, np.ndarray]], threshold: float) -> tuple
     return links, leaders
 
 
+def link_leaders(leaders: list[tuple[int, int, np.ndarray]], threshold: float
+                 ) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Links between leaders ``(part, node, elements)`` of different parts of a
+    bucket, and the pairs of leaders whose clusters may still hold a link.
+
+    Two similar texts have leaders within three times the allowed distance.
+    Pairs that other leaders already join are left out.
+    """
+    root, links, open_pairs = list(range(len(leaders))), [], []
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    reach = 3 * threshold - 2 - _ROUNDING
+    for j, (part, node, own) in enumerate(leaders):
+        for i, (other_part, other, theirs) in enumerate(leaders[:j]):
+            if part == other_part or min(len(own), len(theirs)) < reach * max(len(own), len(theirs)) or find(i) == find(j):
+                continue
+            s = similarity(own, theirs)
+            if s >= threshold:
+                links.append((node, other))
+                root[find(j)] = find(i)
+            elif s >= reach:
+                open_pairs.append((i, j))
+    return links, [(leaders[i][1], leaders[j][1]) for i, j in open_pairs if find(i) != find(j)]
+
+
+def link_clusters(a: int, b: int, first: dict[int, np.ndarray], second: dict[int, np.ndarray], threshold: float
+                  ) -> list[tuple[int, int]]:
+    """One link between the clusters led by ``a`` and ``b``, if there is any."""
+    reach = 2 * threshold - 1 - _ROUNDING
+    near_b = [n for n, own in first.items() if similarity(own, second[b]) >= reach]
+    near_a = [n for n, own in second.items() if similarity(own, first[a]) >= reach]
+    return list(islice(((m, n) for m in near_b for n in near_a if similarity(first[m], second[n]) >= threshold), 1))
+
+
+def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, list[tuple]]]:
+    """Runs of rows that agree on their first columns, which are cut off."""
+    rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
+    for key, group in groupby(rows, key=lambda r: r[:keys]):
+        yield key, [r[keys:] for r in group]
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, 500)):
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*some), schema.types)], schema=schema)
+
+
+def link_texts(meeting: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` that join all similar texts of each bucket.
+
+    ``meeting`` holds ``band, value, node``, where band and value name the
+    bucket, and ``sketches`` the ``elements`` of each node, once or more. Ranges split a bucket
+    that is too large for one task. The leaders of its parts meet afterwards,
+    and then the members of those clusters that may touch across parts.
+    """
+    bucket, order = ["band", "value"], ["band", "value", "node"]
+    texts = lambda rows: [(n, np.frombuffer(e, np.uint32)) for n, e in rows]
+    part_schema = pa.schema([("band", pa.int32()), ("value", pa.int64()), ("node", pa.int64()), ("other", pa.int64()),
+                             ("part", pa.int32()), ("elements", pa.binary())])
+    pair_schema = pa.schema([("band", pa.int32()), ("value", pa.int64()), ("a", pa.int64()), ("b", pa.int64()),
+                             ("linked", pa.bool_())])
+    link_schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links (``other`` set) of each bucket, and the leaders of the first and last one, which may go on elsewhere."""
+        def rows() -> Iterator[tuple]:
+            part, edge = TaskContext.get().partitionId(), None
+            for key, group in _groups(batches, 2):
+                links, leaders = link_bucket(texts(group), threshold)
+                yield from ((*key, a, b, part, None) for a, b in links)
+                leading = [(*key, group[i][0], None, part, group[i][1]) for i in leaders]
+                if edge is None:
+                    yield from leading
+                    leading = []
+                edge = leading
+            yield from edge or []
+        return _batches(rows(), part_schema)
+
+    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for key, group in _groups(batches, 2):
+                links, open_pairs = link_leaders([(p, n, np.frombuffer(e, np.uint32)) for n, p, e in group], threshold)
+                yield from ((*key, a, b, True) for a, b in links)
+                yield from ((*key, a, b, False) for a, b in open_pairs)
+        return _batches(rows(), pair_schema)
+
+    def between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for (_, _, a, b), group in _groups(batches, 4):
+                first, second = (dict(texts(r[1:] for r in group if r[0] == leader)) for leader in (a, b))
+                yield from link_clusters(a, b, first, second, threshold)
+        return _batches(rows(), link_schema)
+
+    sets = (sketches.join(meeting.select("node").distinct(), "node", "left_semi")
+            .groupBy("node").agg(F.any_value("elements").alias("elements")))
+    settled = (meeting.join(sets, "node").select(*order, "elements").repartitionByRange(*order).sortWithinPartitions(*order)
+               .mapInArrow(within, "band int, value long, node long, other long, part int, elements binary").checkpoint())
+    links = settled.filter("other IS NOT NULL")
+    pairs = (settled.filter("other IS NULL").select(*order, "part", "elements").repartition(*bucket).sortWithinPartitions(*order)
+             .mapInArrow(across, "band int, value long, a long, b long, linked boolean").checkpoint())
+    # A cluster is its leader and the texts linked to it.
+    sides = pairs.filter("NOT linked").select(*bucket, "a", "b", F.explode(F.array("a", "b")).alias("leader"))
+    members = (sides.join(links.select(*bucket, "node", F.col("other").alias("leader")), [*bucket, "leader"])
+               .select(*bucket, "a", "b", "leader", "node")
+               .union(sides.select(*bucket, "a", "b", "leader", F.col("leader").alias("node"))))
+    # Their elements are looked up by the few nodes in question; as a file these are small enough to broadcast, if they are.
+    path = fresh_dir(meeting.sparkSession, "open-clusters")
+    members.write.parquet(path)
+    members = meeting.sparkSession.read.schema(members.schema).parquet(path)
+    wanted = (sketches.join(members.select("node").distinct(), "node", "left_semi")
+              .groupBy("node").agg(F.any_value("elements").alias("elements")))
+    closer = (members.join(wanted, "node").select(*bucket, "a", "b", "leader", "node", "elements")
+              .repartition(*bucket, "a", "b").sortWithinPartitions(*bucket, "a", "b")
+              .mapInArrow(between, "a long, b long"))
+    return (links.select(F.col("node").alias("a"), F.col("other").alias("b"))
+            .union(pairs.filter("linked").select("a", "b")).union(closer).distinct())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` (the smallest node) for edges ``a, b``, by turning
     every neighbourhood into a star around its smallest node until nothing changes."""
@@ -191,45 +314,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     places = sketches.select("node", F.posexplode("bands").alias("band", "value")).distinct()
     shared = places.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     meeting = places.join(shared, ["band", "value"])
-    sets = (sketches.join(meeting.select("node").distinct(), "node", "left_semi")
-            .groupBy("node").agg(F.any_value("elements").alias("elements")))
-    schema = "band int, value long, node long, elements binary, other long"
-
-    def link(edges_only: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Links (``other`` set) of each bucket; of the first and last one also the leaders."""
-            def close(key, bucket, edge):
-                links, leaders = link_bucket([(n, np.frombuffer(e, np.uint32)) for n, e in bucket], threshold)
-                rows = [(*key, a, None, b) for a, b in links]
-                return rows + [(*key, *bucket[i], None) for i in leaders if edge and not edges_only]
-
-            key, bucket, first = None, [], True
-            for batch in batches:
-                out = []
-                for b, v, n, e in zip(*(c.to_pylist() for c in batch.columns[:4])):
-                    if (b, v) != key:
-                        if bucket:
-                            out += close(key, bucket, first)
-                            first = False
-                        key, bucket = (b, v), []
-                    bucket.append((n, e))
-                if out:
-                    yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in out], schema=kinds)
-            if bucket:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in close(key, bucket, True)], schema=kinds)
-        return run
-
-    names = ["band", "value", "node", "elements", "other"]
-    kinds = pa.schema(list(zip(names, [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()])))
-    order = ["band", "value", "node"]
-    # Ranges split a bucket that is too large for one task; the leaders of its parts meet afterwards.
-    settled = (meeting.join(sets, "node").select(*names[:4]).repartitionByRange(*order).sortWithinPartitions(*order)
-               .mapInArrow(link(False), schema).checkpoint())
-    across = (settled.filter("other IS NULL").select(*names[:4]).repartition("band", "value").sortWithinPartitions(*order)
-              .mapInArrow(link(True), schema))
-    edges = settled.filter("other IS NOT NULL").union(across).select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
-
-    members = (sketches.select("id", "node").join(connected_components(edges), "node", "left")
+    members = (sketches.select("id", "node").join(connected_components(link_texts(meeting, sketches, threshold)), "node", "left")
                .select("id", F.coalesce("component", "node").alias("component")))
     classes = members.groupBy("component").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return members.join(classes, "component").select(

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,27 @@ def test_near_copies_in_a_large_group_share_a_class(spark, prose):
     assert all(got[i] == (0 if i < 100 else i) for i in got)
 
 
+def test_similar_texts_of_a_split_bucket_are_joined(spark):
+    # Nodes 1 and 2 lie in one part, 3 and 4 in the other; across the parts only 2 and 4 are similar, and neither leads.
+    chain = [(n, np.arange(at, at + 100, dtype=np.uint32).tobytes()) for n, at in ((1, 0), (2, 10), (3, 30), (4, 20))]
+    sets = spark.createDataFrame(chain, "node long, elements binary")
+    meeting = sets.select(F.lit(0).alias("band"), F.lit(5).cast("long").alias("value"), "node")
+    coalesce, parts = "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions"
+    before = {k: spark.conf.get(k) for k in (coalesce, parts)}
+    try:
+        spark.conf.set(coalesce, "false")
+        spark.conf.set(parts, "2")
+        links = near.link_texts(meeting, sets, 0.8).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    group = {n: n for n, _ in chain}
+    for a, b in links:
+        old, new = group[a], group[b]
+        group = {n: new if g == old else g for n, g in group.items()}
+    assert len(set(group.values())) == 1
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark, prose, documents):
     items = spark.createDataFrame([(i, prose(15 + i, 500 + i)) for i in range(30)] + [(98, None), (99, "")], "item_id long, text string")
     rows = [(1000 + i, prose(3000, i) + " " + prose(15 + i, 500 + i).translate(UPPER) + ". " + prose(2000, 60 + i)) for i in range(30)]
