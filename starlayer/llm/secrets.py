@@ -29,8 +29,10 @@ KINDS = ("assign", "access", "hex", "literal")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8,
              "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "auth": 0.6, "private": 0.5, "key": 0.5,
              "access": 0.4, "signing": 0.4}
-PAIR = re.compile(r"""([A-Za-z_][\w.-]{0,63})["']?[ \t]{0,8}(?::=|=>|=|:)[ \t]{0,8}(?:"([^"\n]{6,512})"|'([^'\n]{6,512})'|([\w+/.=-]{1,512}))""",
-                  re.ASCII)
+# Names and literals are read whole. A literal over several lines is read ahead to its closing quote, and the scan
+# goes on inside it, so that a stray quote hides no later assignment.
+PAIR = re.compile(r"""(?<![\w.-])[\d.-]*+([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=|:)[ \t]*+"""
+                  r"""(?:"([^"\n]{6,}+)"|'([^'\n]{6,}+)'|(?="([^"]{6,}+)")|(?='([^']{6,}+)')|([\w+/.=-]++))""", re.ASCII)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|<.*>|\$\{.*\}|your.*|example.*|changeme|none|null|true|false)$")
 
@@ -54,7 +56,7 @@ def assigned_secrets(text: str, threshold: float = 0.6) -> list[tuple[int, int]]
     for m in PAIR.finditer(text):
         name, group = m[1], m.lastindex
         value = m[group]
-        spans = literals.get(value) if group == 4 else None
+        spans = literals.get(value) if group == 6 else None
         if spans is None:
             spans = [m.span(group)] if len(value) >= 6 and not PLACEHOLDER.match(value) else []
         literals[name] = spans

@@ -151,6 +151,17 @@ def test_secret_patterns_and_propagated_constants(documents):
     assert secrets.scan_secrets(documents).count() == documents.count()
 
 
+def test_long_secrets_are_read_whole():
+    # Made-up credentials.
+    value = "".join(hashlib.sha256(str(i).encode()).hexdigest().upper() for i in range(11))
+    lines_ = "\n".join(value[i:i + 64] for i in range(0, len(value), 64))
+    for before, literal, after in (('private_key = "', value, '"'), ("private_key = ", value, "\n"), ('private_key = "', lines_, '"\n'),
+                                   ("signing_key" + " " * 12 + "= '", value[:40], "'"), ("private_key_" + "x" * 80 + " = ", value, "")):
+        assert secrets.assigned_secrets(before + literal + after) == [(len(before), len(before) + len(literal))]
+    stray = "title: 'tis\nprivate_key = '"
+    assert (len(stray), len(stray) + 40) in secrets.assigned_secrets(stray + value[:40] + "'")
+
+
 def test_learned_scores_on_held_out_labels(spark, data_root, documents):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
