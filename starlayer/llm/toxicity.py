@@ -141,7 +141,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         for text in (t for at in range(0, len(texts), 500) for t in texts.slice(at, 500).to_pylist()):
             hits = set()
             for w in set(WORDS((text or "").lower())):
-                if w[:4] in short:
+                if (w + " ")[:4] in short:
                     hits.update(t for t in (w + " ", *(w[:n] for n in STEMS if len(w) > n)) if t in weights)
             out.append(bias + sum(weights[t] for t in sorted(hits)))
         return pa.array(sigmoid(np.array(out, dtype=float)))

@@ -162,6 +162,14 @@ def test_long_secrets_are_read_whole():
     assert (len(stray), len(stray) + 40) in secrets.assigned_secrets(stray + value[:40] + "'")
 
 
+def test_short_words_count_in_scores_as_in_training(spark):
+    model = toxicity.ToxicityModel(("abc ", "de ", "idiot ", "wort"), np.array([1.0, 2.0, 4.0, 8.0, -3.0]))
+    rows = [(i, t) for i, t in enumerate(["Abc", "de abc", "abcd", "an idiot", "worte de", "", None])]
+    scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    expected = {i: 1 / (1 + np.exp(3 - model.votes(t or "") @ model.weights[:-1])) for i, t in rows}
+    assert {r["doc_id"]: r["toxicity"] for r in scored} == pytest.approx(expected)
+
+
 def test_learned_scores_on_held_out_labels(spark, data_root, documents):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
