@@ -238,8 +238,15 @@ def link_texts(meeting: DataFrame, sketches: DataFrame, threshold: float) -> Dat
     links = settled.filter("other IS NOT NULL")
     pairs = (settled.filter("other IS NULL").select(*order, "part", "elements").repartition(*bucket).sortWithinPartitions(*order)
              .mapInArrow(across, "band int, value long, a long, b long, linked boolean").checkpoint())
+    joined = links.select(F.col("node").alias("a"), F.col("other").alias("b")).union(pairs.filter("linked").select("a", "b")).distinct()
+    # Clusters that other links join already need no further look, which spares the members of large groups.
+    known = connected_components(joined)
+    apart = (pairs.filter("NOT linked")
+             .join(known.select(F.col("node").alias("a"), F.col("component").alias("class_a")), "a", "left")
+             .join(known.select(F.col("node").alias("b"), F.col("component").alias("class_b")), "b", "left")
+             .filter("coalesce(class_a, a) != coalesce(class_b, b)"))
     # A cluster is its leader and the texts linked to it.
-    sides = pairs.filter("NOT linked").select(*bucket, "a", "b", F.explode(F.array("a", "b")).alias("leader"))
+    sides = apart.select(*bucket, "a", "b", F.explode(F.array("a", "b")).alias("leader"))
     members = (sides.join(links.select(*bucket, "node", F.col("other").alias("leader")), [*bucket, "leader"])
                .select(*bucket, "a", "b", "leader", "node")
                .union(sides.select(*bucket, "a", "b", "leader", F.col("leader").alias("node"))))
@@ -252,8 +259,7 @@ def link_texts(meeting: DataFrame, sketches: DataFrame, threshold: float) -> Dat
     closer = (members.join(wanted, "node").select(*bucket, "a", "b", "leader", "node", "elements")
               .repartition(*bucket, "a", "b").sortWithinPartitions(*bucket, "a", "b")
               .mapInArrow(between, "a long, b long"))
-    return (links.select(F.col("node").alias("a"), F.col("other").alias("b"))
-            .union(pairs.filter("linked").select("a", "b")).union(closer).distinct())
+    return joined.union(closer).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
