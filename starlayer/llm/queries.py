@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.llm import contamination, exact, licenses, lines, near, quality, secrets, tokens, toxicity
+from starlayer.llm import audit, contamination, exact, language, licenses, lines, near, quality, secrets, tokens, toxicity
 
 # SQL condition on the rows whose labels are kept for testing.
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
@@ -72,3 +72,16 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", F.expr(HELD_OUT).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document and of its spans, by a model that never saw a fifth of the documents."""
+    held_out = F.expr("crc32(CAST(doc_id AS STRING)) % 5 = 0")
+    docs = read(spark, root, "documents")
+    found = language.identify_languages(docs, language.fit_languages(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each quality filter removes in every order of the filters."""
+    return audit.audit_filters(read(spark, root, "documents"), read(spark, root, "labels"))
