@@ -12,12 +12,10 @@ word sequence are a single node.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +28,7 @@ SIMILARITY = 0.8
 RAREST = 1.25
 BANDS, ROWS = 11, 3  # two texts of weighted similarity 0.76 meet in a band with probability 0.998
 TABLE_BITS = 18  # document frequencies are kept per hashed shingle, a table of fixed size
+PART = 1000  # texts of a bucket that one task compares
 _MASK = (1 << TABLE_BITS) - 1
 _ROUNDING = 1e-9
 _U = np.uint64
@@ -93,91 +92,55 @@ def sample_bands(own: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> n
     return bands
 
 
-@dataclass
-class _Cluster:
-    leader: tuple[int, np.ndarray]
-    members: list = field(default_factory=list)
-
-
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two element sets."""
     both = len(np.intersect1d(a, b, assume_unique=True))
     return both / (len(a) + len(b) - both)
 
 
-def link_bucket(bucket: list[tuple[int, np.ndarray]], threshold: float) -> tuple[list[tuple[int, int]], list[int]]:
-    """Verified links of a bucket, and the places of its cluster leaders.
+class Bucket:
+    """Element sets of texts that meet, arranged so that one text is compared with all others at once."""
 
-    A text is compared with every leader. Distance obeys the triangle
-    inequality, so a text too far from a leader can only reach members of
-    its cluster when it is within twice the allowed distance.
-    """
-    clusters, links, leaders = [], [], []
-    for place, (node, own) in enumerate(bucket):
-        found = False
-        for c in clusters:
-            other, theirs = c.leader
-            if min(len(own), len(theirs)) < (2 * threshold - 1 - _ROUNDING) * max(len(own), len(theirs)):
-                continue
-            s = similarity(own, theirs)
-            if s >= threshold:
-                links.append((node, other))
-                if not found:
-                    c.members.append((node, own))
-                found = True
-            elif s >= 2 * threshold - 1 - _ROUNDING:
-                near = next((m for m, set_ in c.members if similarity(own, set_) >= threshold), None)
-                if near is not None:
-                    links.append((node, near))
-        if not found:
-            clusters.append(_Cluster((node, own)))
-            leaders.append(place)
-    return links, leaders
-
-
-def link_leaders(leaders: list[tuple[int, int, np.ndarray]], threshold: float
-                 ) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Links between leaders ``(part, node, elements)`` of different parts of a
-    bucket, and the pairs of leaders whose clusters may still hold a link.
-
-    Two similar texts have leaders within three times the allowed distance.
-    Pairs that other leaders already join are left out.
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        distinct, self.elements = np.unique(np.concatenate(sets), return_inverse=True)
+        self.marked = np.zeros(len(distinct), bool)
+
+    def similar(self, i: int, threshold: float) -> np.ndarray:
+        """Places of the texts whose Jaccard similarity with text ``i`` is ``threshold`` or more, itself included."""
+        own = self.elements[self.starts[i]:self.starts[i] + self.sizes[i]]
+        self.marked[own] = True
+        both = np.add.reduceat(self.marked[self.elements], self.starts, dtype=np.int64)
+        self.marked[own] = False
+        return np.flatnonzero(both >= threshold * (self.sizes + self.sizes[i] - both) - _ROUNDING)
+
+
+def link_bucket(bucket: list[tuple[int, np.ndarray]], threshold: float, classes: list[int] | None = None,
+                moved: list[bool] | None = None) -> list[tuple[int, int]]:
+    """Links ``(node, node)`` that join all similar texts of a bucket, one for each two classes that meet.
+
+    Texts outside the largest class are compared with all others until only
+    members of that class are left. Two similar texts are thus always joined:
+    one of them was compared, or both ended in the largest class. Near copies
+    of one text need a single comparison. If some texts were ``moved`` here, only
+    these are compared, and ``classes`` tells which texts other links join already.
     """
-    root, links, open_pairs = list(range(len(leaders))), [], []
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
-
-    reach = 3 * threshold - 2 - _ROUNDING
-    for j, (part, node, own) in enumerate(leaders):
-        for i, (other_part, other, theirs) in enumerate(leaders[:j]):
-            if part == other_part or min(len(own), len(theirs)) < reach * max(len(own), len(theirs)) or find(i) == find(j):
-                continue
-            s = similarity(own, theirs)
-            if s >= threshold:
-                links.append((node, other))
-                root[find(j)] = find(i)
-            elif s >= reach:
-                open_pairs.append((i, j))
-    return links, [(leaders[i][1], leaders[j][1]) for i, j in open_pairs if find(i) != find(j)]
-
-
-def link_clusters(a: int, b: int, first: dict[int, np.ndarray], second: dict[int, np.ndarray], threshold: float
-                  ) -> list[tuple[int, int]]:
-    """One link between the clusters led by ``a`` and ``b``, if there is any."""
-    reach = 2 * threshold - 1 - _ROUNDING
-    near_b = [n for n, own in first.items() if similarity(own, second[b]) >= reach]
-    near_a = [n for n, own in second.items() if similarity(own, first[a]) >= reach]
-    return list(islice(((m, n) for m in near_b for n in near_a if similarity(first[m], second[n]) >= threshold), 1))
-
-
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, list[tuple]]]:
-    """Runs of rows that agree on their first columns, which are cut off."""
-    rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
-    for key, group in groupby(rows, key=lambda r: r[:keys]):
-        yield key, [r[keys:] for r in group]
+    nodes, held = [n for n, _ in bucket], Bucket([s for _, s in bucket])
+    own = np.arange(len(nodes)) if classes is None else np.unique(classes, return_inverse=True)[1]
+    waiting = np.ones(len(nodes), bool) if moved is None else np.array(moved)
+    links = []
+    while True:
+        left = waiting & (own != np.bincount(own).argmax()) if moved is None else waiting
+        if not left.any():
+            return links
+        i = int(left.argmax())
+        waiting[i] = False
+        near = held.similar(i, threshold)
+        for c, at in zip(*np.unique(own[near], return_index=True)):
+            if c != own[i]:
+                links.append((nodes[i], nodes[near[at]]))
+                own[own == c] = own[i]
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -185,81 +148,54 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*some), schema.types)], schema=schema)
 
 
-def link_texts(meeting: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+def link_texts(places: DataFrame, sketches: DataFrame, threshold: float, part_size: int = PART) -> DataFrame:
     """Links ``a, b`` that join all similar texts of each bucket.
 
-    ``meeting`` holds ``band, value, node``, where band and value name the
-    bucket, and ``sketches`` the ``elements`` of each node, once or more. Ranges split a bucket
-    that is too large for one task. The leaders of its parts meet afterwards,
-    and then the members of those clusters that may touch across parts.
+    ``places`` holds ``band, value, node``, where band and value name the
+    bucket, and ``sketches`` the ``elements`` of each node, once or more. A bucket
+    of more than ``part_size`` texts is dealt to several tasks, which all get its first
+    text too, so that near copies of it are joined across them. Then only texts outside the largest class of such
+    a bucket visit its other parts. The parts differ by band, so that most texts have met before.
     """
-    bucket, order = ["band", "value"], ["band", "value", "node"]
-    texts = lambda rows: [(n, np.frombuffer(e, np.uint32)) for n, e in rows]
-    part_schema = pa.schema([("band", pa.int32()), ("value", pa.int64()), ("node", pa.int64()), ("other", pa.int64()),
-                             ("part", pa.int32()), ("elements", pa.binary())])
-    pair_schema = pa.schema([("band", pa.int32()), ("value", pa.int64()), ("a", pa.int64()), ("b", pa.int64()),
-                             ("linked", pa.bool_())])
-    link_schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links (``other`` set) of each bucket, and the leaders of the first and last one, which may go on elsewhere."""
-        def rows() -> Iterator[tuple]:
-            part, edge = TaskContext.get().partitionId(), None
-            for key, group in _groups(batches, 2):
-                links, leaders = link_bucket(texts(group), threshold)
-                yield from ((*key, a, b, part, None) for a, b in links)
-                leading = [(*key, group[i][0], None, part, group[i][1]) for i in leaders]
-                if edge is None:
-                    yield from leading
-                    leading = []
-                edge = leading
-            yield from edge or []
-        return _batches(rows(), part_schema)
-
-    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[tuple]:
-            for key, group in _groups(batches, 2):
-                links, open_pairs = link_leaders([(p, n, np.frombuffer(e, np.uint32)) for n, p, e in group], threshold)
-                yield from ((*key, a, b, True) for a, b in links)
-                yield from ((*key, a, b, False) for a, b in open_pairs)
-        return _batches(rows(), pair_schema)
+    bucket = ["band", "value"]
+    part_of = [*bucket, "part"]
 
-    def between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
-            for (_, _, a, b), group in _groups(batches, 4):
-                first, second = (dict(texts(r[1:] for r in group if r[0] == leader)) for leader in (a, b))
-                yield from link_clusters(a, b, first, second, threshold)
-        return _batches(rows(), link_schema)
-
-    sets = (sketches.join(meeting.select("node").distinct(), "node", "left_semi")
-            .groupBy("node").agg(F.any_value("elements").alias("elements")))
-    settled = (meeting.join(sets, "node").select(*order, "elements").repartitionByRange(*order).sortWithinPartitions(*order)
-               .mapInArrow(within, "band int, value long, node long, other long, part int, elements binary").checkpoint())
-    links = settled.filter("other IS NOT NULL")
-    pairs = (settled.filter("other IS NULL").select(*order, "part", "elements").repartition(*bucket).sortWithinPartitions(*order)
-             .mapInArrow(across, "band int, value long, a long, b long, linked boolean").checkpoint())
-    joined = links.select(F.col("node").alias("a"), F.col("other").alias("b")).union(pairs.filter("linked").select("a", "b")).distinct()
-    # Clusters that other links join already need no further look, which spares the members of large groups.
-    known = connected_components(joined)
-    apart = (pairs.filter("NOT linked")
-             .join(known.select(F.col("node").alias("a"), F.col("component").alias("class_a")), "a", "left")
-             .join(known.select(F.col("node").alias("b"), F.col("component").alias("class_b")), "b", "left")
-             .filter("coalesce(class_a, a) != coalesce(class_b, b)"))
-    # A cluster is its leader and the texts linked to it.
-    sides = apart.select(*bucket, "a", "b", F.explode(F.array("a", "b")).alias("leader"))
-    members = (sides.join(links.select(*bucket, "node", F.col("other").alias("leader")), [*bucket, "leader"])
-               .select(*bucket, "a", "b", "leader", "node")
-               .union(sides.select(*bucket, "a", "b", "leader", F.col("leader").alias("node"))))
-    # Their elements are looked up by the few nodes in question; as a file these are small enough to broadcast, if they are.
-    path = fresh_dir(meeting.sparkSession, "open-clusters")
-    members.write.parquet(path)
-    members = meeting.sparkSession.read.schema(members.schema).parquet(path)
-    wanted = (sketches.join(members.select("node").distinct(), "node", "left_semi")
-              .groupBy("node").agg(F.any_value("elements").alias("elements")))
-    closer = (members.join(wanted, "node").select(*bucket, "a", "b", "leader", "node", "elements")
-              .repartition(*bucket, "a", "b").sortWithinPartitions(*bucket, "a", "b")
-              .mapInArrow(between, "a long, b long"))
-    return joined.union(closer).distinct()
+            source = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
+            for _, group in groupby(source, key=lambda r: r[:3]):
+                nodes, sets, classes, moved = zip(*(r[3:] for r in group))
+                texts = [(n, np.frombuffer(e, np.uint32)) for n, e in zip(nodes, sets)]
+                if len(texts) > 1:
+                    yield from link_bucket(texts, threshold, *((classes, moved) if moved[0] is not None else ()))
+        return _batches(rows(), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    def linked(dealt: DataFrame) -> DataFrame:
+        """Look up the elements of ``band, value, part, node, class, moved`` and compare each part's texts."""
+        sets = (sketches.join(dealt.select("node").distinct(), "node", "left_semi")
+                .groupBy("node").agg(F.any_value("elements").alias("elements")))
+        return (dealt.join(sets, "node").select(*part_of, "node", "elements", "class", "moved")
+                .repartition(*part_of).sortWithinPartitions(*part_of, "node").mapInArrow(compare, "a long, b long").checkpoint())
+
+    shared = (places.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first")).filter("n > 1")
+              .select(*bucket, "first", F.ceil(F.col("n") / part_size).cast("int").alias("parts")))
+    dealt = (places.join(shared, bucket)
+             .withColumn("part", F.pmod(F.xxhash64("node", "band"), F.col("parts")).cast("int")))
+    large = shared.filter("parts > 1")
+    firsts = large.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("node", F.col("first"))
+    nothing = [F.lit(None).cast("long").alias("class"), F.lit(None).cast("boolean").alias("moved")]
+    within = linked(dealt.select(*part_of, "node", *nothing).union(firsts.select(*part_of, "node", *nothing)).distinct())
+
+    known = connected_components(within)
+    texts = (dealt.filter("parts > 1").join(known, "node", "left")
+             .select(*part_of, "parts", "node", F.coalesce("component", "node").alias("class")))
+    sizes = texts.groupBy(*bucket, "class").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy(*bucket).agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count(F.lit(1)).alias("classes"))
+    texts = texts.join(largest.filter("classes > 1").drop("classes"), bucket)
+    visits = (texts.filter("class != largest").withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .filter("visited != part").select(*bucket, F.col("visited").alias("part"), "node", "class", F.lit(True).alias("moved")))
+    across = linked(texts.select(*part_of, "node", "class", F.lit(False).alias("moved")).union(visits))
+    return within.union(across)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -318,9 +254,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = spark.read.parquet(path)
 
     places = sketches.select("node", F.posexplode("bands").alias("band", "value")).distinct()
-    shared = places.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    meeting = places.join(shared, ["band", "value"])
-    members = (sketches.select("id", "node").join(connected_components(link_texts(meeting, sketches, threshold)), "node", "left")
+    members = (sketches.select("id", "node").join(connected_components(link_texts(places, sketches, threshold)), "node", "left")
                .select("id", F.coalesce("component", "node").alias("component")))
     classes = members.groupBy("component").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return members.join(classes, "component").select(

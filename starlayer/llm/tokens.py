@@ -29,6 +29,7 @@ SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2
 BEFORE_SPACE = [c + " " for c in SPACES]
 ANY_PIECES = re.compile(f"[{SPACES}]?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
 CACHED_PIECES = 400_000
+CACHED_CHARACTERS = 8_000_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -46,19 +47,22 @@ def pieces(text: str) -> list[str]:
 
 
 class _Cache(dict):
-    """Remembers what ``make`` gives for a piece of text."""
+    """Remembers what ``make`` gives for a piece of text, as long as few and short pieces were seen."""
 
     def __init__(self, make: Callable):
         super().__init__()
         self.make = make
+        self.characters = 0
 
     def __missing__(self, piece):
         self[piece] = value = self.make(piece)
+        self.characters += len(piece) if isinstance(piece, str) else 0
         return value
 
     def trim(self):
-        if len(self) > CACHED_PIECES:
+        if len(self) > CACHED_PIECES or self.characters > CACHED_CHARACTERS:
             self.clear()
+            self.characters = 0
 
 
 def split_special(text: str, special: list[str]) -> list[str]:
@@ -158,6 +162,7 @@ class BytePairCodec:
         self.bytes = self._offset_table(table)
         self.decimals = self._offset_table([b"%d," % i for i in range(size)])
         self.size = list(map(len, table))
+        self.longest_token = max(self.size)
         self.longest = _Cache(self._longest)
         self.shorter = _Cache(lambda token: self._longest(table[token][:-1].decode("latin-1")))
         self.compatible = _Cache(self._compatible)
@@ -191,7 +196,7 @@ class BytePairCodec:
             if token >= 0:
                 out.append(token)
                 at.append(at[-1] + self.size[token])
-                rest = letters[at[-1]:]
+                rest = letters[at[-1]:at[-1] + self.longest_token]
                 token = self.longest[rest[:self.automaton.longest_prefix(rest)]] if rest else -1
             else:
                 dead.add(at.pop())
@@ -247,28 +252,37 @@ def codec(definition: str) -> BytePairCodec:
     return BytePairCodec(definition)
 
 
-def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 tokenizer_path: str | None = None, digests: bool = False) -> DataFrame:
+# What can be returned per text: the type, and how it is made of the ids and the decoded text.
+OUTPUTS = {
+    "token_ids": ("array<int>", lambda own, ids, decoded: ids),
+    "decoded": ("string", lambda own, ids, decoded: decoded),
+    "n_tokens": ("long", lambda own, ids, decoded: len(ids)),
+    "ids_sha256": ("string", lambda own, ids, decoded: sha256(own.written(ids)).hexdigest()),
+    "decoded_sha256": ("string", lambda own, ids, decoded: sha256(decoded.encode()).hexdigest()),
+}
+DIGESTS = ("n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_path: str | None = None,
+                 digests: bool = False, outputs: tuple[str, ...] | None = None) -> DataFrame:
     """``id, token_ids, decoded`` for every row, repeated rows included; a NULL
     text is empty. With ``digests``: ``id, n_tokens, ids_sha256, decoded_sha256``
-    instead, so that neither ids nor texts leave the workers."""
+    instead, so that neither ids nor texts leave the workers. ``outputs`` chooses any of these columns."""
+    names = outputs or (DIGESTS if digests else ("token_ids", "decoded"))
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_path))
+    arrow = {"array<int>": pa.list_(pa.int32()), "string": pa.string(), "long": pa.int64()}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(definition.value)
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", 1 << 20):
             rows = []
             for text in batch.column(1).to_pylist():
                 ids = own.encode(text or "")
                 decoded = own.decode(ids)
-                rows.append((len(ids), sha256(own.written(ids)).hexdigest(), sha256(decoded.encode()).hexdigest())
-                            if digests else (ids, decoded))
-            kinds = [pa.int64(), pa.string(), pa.string()] if digests else [pa.list_(pa.int32()), pa.string()]
-            yield pa.record_batch([batch.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))],
-                                  names=["id", *(f"c{i}" for i in range(len(kinds)))])
+                rows.append([OUTPUTS[n][1](own, ids, decoded) for n in names])
+            yield pa.record_batch([batch.column(0), *(pa.array(c, arrow[OUTPUTS[n][0]]) for n, c in zip(names, zip(*rows)))],
+                                  names=["id", *(f"c{i}" for i in range(len(names)))])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    id_type = source.schema["id"].dataType.simpleString()
-    names, kinds = ((["n_tokens", "ids_sha256", "decoded_sha256"], "c0 long, c1 string, c2 string") if digests
-                    else (["token_ids", "decoded"], "c0 array<int>, c1 string"))
-    return source.mapInArrow(encode, f"id {id_type}, {kinds}").toDF(id_col, *names)
+    columns = ", ".join(f"c{i} {OUTPUTS[n][0]}" for i, n in enumerate(names))
+    return source.mapInArrow(encode, f"id {source.schema['id'].dataType.simpleString()}, {columns}").toDF(id_col, *names)

@@ -115,19 +115,11 @@ def test_near_copies_in_a_large_group_share_a_class(spark, prose):
 
 
 def test_similar_texts_of_a_split_bucket_are_joined(spark):
-    # Nodes 1 and 2 lie in one part, 3 and 4 in the other; across the parts only 2 and 4 are similar, and neither leads.
+    # Each text is similar to the next ones in the chain only, and the bucket is dealt to two tasks.
     chain = [(n, np.arange(at, at + 100, dtype=np.uint32).tobytes()) for n, at in ((1, 0), (2, 10), (3, 30), (4, 20))]
     sets = spark.createDataFrame(chain, "node long, elements binary")
     meeting = sets.select(F.lit(0).alias("band"), F.lit(5).cast("long").alias("value"), "node")
-    coalesce, parts = "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions"
-    before = {k: spark.conf.get(k) for k in (coalesce, parts)}
-    try:
-        spark.conf.set(coalesce, "false")
-        spark.conf.set(parts, "2")
-        links = near.link_texts(meeting, sets, 0.8).collect()
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
+    links = near.link_texts(meeting, sets, 0.8, part_size=2).collect()
     group = {n: n for n, _ in chain}
     for a, b in links:
         old, new = group[a], group[b]
@@ -135,6 +127,28 @@ def test_similar_texts_of_a_split_bucket_are_joined(spark):
     assert len(set(group.values())) == 1
 
 
+def test_links_of_random_texts_equal_those_of_a_plain_comparison(spark):
+    rng = np.random.default_rng(3)
+    texts = {}
+    for n in range(120):
+        own = texts[int(rng.integers(n))] if n > 6 and rng.random() < 0.8 else np.arange(n * 1000, n * 1000 + 60)
+        texts[n] = np.unique(np.concatenate([rng.choice(own, len(own) - int(rng.integers(8)), replace=False), rng.integers(0, 1 << 30, 4)]))
+    sets = spark.createDataFrame([(n, t.astype(np.uint32).tobytes()) for n, t in texts.items()], "node long, elements binary")
+    places = sets.select(F.lit(0).alias("band"), F.lit(5).cast("long").alias("value"), "node")
+
+    def classes(links):
+        group = {n: n for n in texts}
+        for a, b in links:
+            old, new = group[a], group[b]
+            group = {n: new if g == old else g for n, g in group.items()}
+        return {frozenset(n for n in texts if group[n] == g) for g in group.values()}
+    plain = [(a, b) for a in texts for b in range(a) if near.similarity(texts[a], texts[b]) >= 0.8]
+    expected = classes(plain)
+    assert 10 < len(expected) < 110
+    for size in (1000, 40, 7):
+        assert classes(near.link_texts(places, sets, 0.8, part_size=size).collect()) == expected
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark, prose, documents):
     items = spark.createDataFrame([(i, prose(15 + i, 500 + i)) for i in range(30)] + [(98, None), (99, "")], "item_id long, text string")
     rows = [(1000 + i, prose(3000, i) + " " + prose(15 + i, 500 + i).translate(UPPER) + ". " + prose(2000, 60 + i)) for i in range(30)]
