@@ -29,7 +29,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     changed = cut.withColumns({"text": F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text")),
                                "n_chars": F.when(F.col("n_dropped") > 0, F.char_length("kept_text").cast("long"))
                                .otherwise(F.col("n_chars"))})
-    return changed.filter((F.col("n_dropped") == 0) | (F.trim("text") != "")).select(*docs.columns)
+    return changed.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document and a digest of the text they decode to."""
-    return tokens.encode_texts(docs).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-                                             F.sha2("decoded", 256).alias("decoded_sha256"))
+    return tokens.encode_texts(docs, outputs=("token_ids", "n_tokens", "decoded_sha256"))
 
 
 STAGES = [
