@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.plans import analytics, learning, quality, reports, silver, star
+from starlayer.plans import analytics, forecasts, learning, patterns, quality, reports, silver, star
 from starlayer.sources.extracts import read_source, read_sources
 
 
@@ -264,6 +264,38 @@ def monthly_orders_approx(spark: SparkSession, root: str) -> DataFrame:
     return analytics.monthly_orders_approx(gold(spark, root).fact_sales)
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than chance."""
+    g = gold(spark, root, product_columns=("product_number",))
+    return patterns.products_bought_together(g.fact_sales, g.dim_products)
+
+
+def customer_segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Customers moving between spending segments from year to year."""
+    return patterns.customer_segment_migration(gold(spark, root).fact_sales)
+
+
+def forecast_category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales forecast per category for six months, tested on the last six."""
+    return forecasts.forecast_category_sales(sales_by_category_month(spark, root))
+
+
+def reconcile_sales_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly sales in the extract, silver and gold, and what changed between them."""
+    return patterns.reconcile_sales_layers(read_source(spark, root, "crm_sales_details"), gold(spark, root).fact_sales)
+
+
+def sales_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, orders and customers from the grand total down to subcategory, country and month."""
+    return patterns.sales_drilldown(_fact_with(spark, root, ("category", "subcategory"), ("country",)))
+
+
+def suggest_key_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Likely partners for customer and category keys that match nothing."""
+    s = silver_tables(spark, root)
+    return patterns.suggest_key_matches(s["crm_cust_info"], s["erp_cust_info"], s["erp_loc_info"], s["crm_prd_info"], s["erp_px_category"])
+
+
 # Data-quality checks.
 
 def check_customer_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -9,16 +9,18 @@ audit row per table it wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlayer.functions.dates import as_date
 from starlayer.plans import analytics, quality, reports, silver, star
 from starlayer.plans.merges import silver_layout
-from starlayer.schemas import EXTRACTS
+from starlayer.schemas import EXTRACTS, bronze_schema
 from starlayer.session import fresh_dir
 from starlayer.sources.extracts import read_source
-from starlayer.sources.warehouse import TableWrite, Warehouse, refresh_tables
+from starlayer.sources.warehouse import TableWrite, Warehouse, refresh_tables, stamp_load
 
 GOLD_RELATIONS = ("dim_customers", "dim_products", "fact_sales")
 REPORT_TABLES = ("report_customers", "report_products", "churn_indicators", "top_bottom_products",
@@ -44,16 +46,24 @@ def audit_frame(spark: SparkSession, audit: list[TableWrite], with_total: bool =
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
-def load_bronze(warehouse: Warehouse, landing: str, fmt: str = "parquet") -> list[TableWrite]:
+def load_bronze(warehouse: Warehouse, landing: str, fmt: str = "parquet",
+                load_date: dt.date | str | None = None) -> list[TableWrite]:
     """Create the layer namespaces and load the six extracts as typed bronze tables.
 
-    CRM extracts load first, then ERP. Nothing is trimmed or deduplicated.
+    CRM extracts load first, then ERP. Nothing is trimmed or deduplicated. Every
+    row is stamped with the load date in ``dwh_load_date``.
     """
     warehouse.create_layers()
-    frames = {t: read_source(warehouse.spark, landing, t, fmt) for t in EXTRACTS}
+    day = as_date(load_date)
+    frames = {t: partial(lambda table: stamp_load(read_source(warehouse.spark, landing, table, fmt), day), t) for t in EXTRACTS}
     return refresh_tables(warehouse, "bronze", frames)
 
 
+def bronze_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The bronze tables with the columns of their extracts, without the load stamp."""
+    return {t: warehouse.table("bronze", t).select(bronze_schema(t).names) for t in EXTRACTS}
+
+
 def load_silver(warehouse: Warehouse, as_of: dt.date | str | None = None,
                 price_as_written: bool = False) -> list[TableWrite]:
     """Rebuild the six silver tables from bronze.
@@ -61,7 +71,7 @@ def load_silver(warehouse: Warehouse, as_of: dt.date | str | None = None,
     Customers and sales are stored in partitions by their merge key so later
     upserts rewrite only the partitions they touch.
     """
-    bronze = warehouse.tables("bronze", EXTRACTS)
+    bronze = bronze_tables(warehouse)
     frames, partitioning = silver_layout(silver.build_silver(bronze, as_of, price_as_written), warehouse)
     return refresh_tables(warehouse, "silver", frames, partitioning=partitioning)
 
@@ -105,7 +115,7 @@ def run_quality_checks(warehouse: Warehouse, as_of: dt.date | str | None = None)
     The summary (check name, inspected table, violations, passed) is built
     from the written check tables, whose row counts are already known.
     """
-    bronze = warehouse.tables("bronze", EXTRACTS)
+    bronze = bronze_tables(warehouse)
     s = warehouse.tables("silver", EXTRACTS)
     g = warehouse.tables("gold", GOLD_RELATIONS)
     stars = star.Star(g["dim_customers"], g["dim_products"], g["fact_sales"])
@@ -125,7 +135,7 @@ def refresh_warehouse(warehouse: Warehouse, landing: str, as_of: dt.date | str |
     Every step is a full refresh, so after a failure the next run simply
     starts again from the extracts and ends with the same tables.
     """
-    audit = load_bronze(warehouse, landing, fmt)
+    audit = load_bronze(warehouse, landing, fmt, as_of)
     audit += load_silver(warehouse, as_of)
     audit += build_star_schema(warehouse)
     audit += refresh_reports(warehouse, as_of)

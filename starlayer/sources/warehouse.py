@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -121,17 +122,17 @@ class Warehouse:
         return {name: self.table(layer, name) for name in names}
 
 
-def _write(warehouse: Warehouse, layer: str, table: str, df: DataFrame,
+def _write(warehouse: Warehouse, layer: str, table: str, df: DataFrame | Callable[[], DataFrame],
            partition_by: str | None = None) -> TableWrite:
     start = time.monotonic()
     try:
-        rows = warehouse.replace(layer, table, df, partition_by)
+        rows = warehouse.replace(layer, table, df() if callable(df) else df, partition_by)
     except Exception as exc:
         return TableWrite(layer, table, "failed", None, time.monotonic() - start, str(exc)[:2000])
     return TableWrite(layer, table, "ok", rows, time.monotonic() - start)
 
 
-def refresh_tables(warehouse: Warehouse, layer: str, frames: dict[str, DataFrame],
+def refresh_tables(warehouse: Warehouse, layer: str, frames: dict[str, DataFrame | Callable[[], DataFrame]],
                    concurrent: bool = False, partitioning: dict[str, str] | None = None) -> list[TableWrite]:
     """Full refresh of several tables, one audit row each, in the given order.
 
@@ -141,6 +142,8 @@ def refresh_tables(warehouse: Warehouse, layer: str, frames: dict[str, DataFrame
     written from several driver threads at once (their Spark jobs share
     the cluster); every table is attempted and any failure then raises.
     ``partitioning`` names the partition column of tables stored partitioned.
+    A frame given as a function is made when its turn comes, so that a file
+    that cannot even be opened is recorded as that table's failure.
     """
     partitioning = partitioning or {}
     if not concurrent:
@@ -159,6 +162,6 @@ def refresh_tables(warehouse: Warehouse, layer: str, frames: dict[str, DataFrame
     return audit
 
 
-def stamp_load(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Add the ``dwh_load_date`` metadata column with one timestamp per load."""
-    return df.withColumn("dwh_load_date", F.lit(loaded_at))
+def stamp_load(df: DataFrame, loaded_on: dt.date) -> DataFrame:
+    """Add the ``dwh_load_date`` metadata column, the same date for a whole load."""
+    return df.withColumn("dwh_load_date", F.lit(loaded_on))

@@ -61,7 +61,7 @@ def test_bronze_from_csv_equals_extracts(spark, tmp_path, small):
     for a in audit:
         assert a.status == "ok"
         assert a.row_count == read_source(spark, small, a.table_name).count()
-        assert as_bag(wh.table("bronze", a.table_name).collect()) == \
+        assert as_bag(pipeline.bronze_tables(wh)[a.table_name].collect()) == \
             as_bag(_blank_as_null(read_source(spark, small, a.table_name)).collect())
 
 
