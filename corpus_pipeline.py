@@ -20,16 +20,18 @@ from starlayer.session import fresh_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold; the model learns from the labelled tables."""
     model = toxicity.fit_toxicity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"), ~F.expr(HELD_OUT))
-    return toxicity.score_toxicity(docs, model).filter(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    scored = toxicity.score_toxicity(docs.select("text", F.struct("*").alias("row")), model)
+    return scored.filter(F.col("toxicity") < TOXIC_FROM).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long lines that others repeat; documents left empty go."""
-    cut = lines.drop_repeated_lines(docs)
-    changed = cut.withColumns({"text": F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text")),
-                               "n_chars": F.when(F.col("n_dropped") > 0, F.char_length("kept_text").cast("long"))
-                               .otherwise(F.col("n_chars"))})
-    return changed.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    """Documents without the long lines that others repeat; documents left without any visible character go."""
+    cut = lines.drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    changed = (F.col("row").withField("text", F.col("kept_text"))
+               .withField("n_chars", F.char_length("kept_text").cast("long")))
+    visible = F.col("kept_text").rlike(r"[^\x20\x09-\x0D]")
+    return (cut.filter((F.col("n_dropped") == 0) | visible)
+            .select(F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*"))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
