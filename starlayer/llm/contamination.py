@@ -6,7 +6,8 @@ class documents are cut into overlapping windows of matching size: blocks
 of as many shingles as the largest item of the class, taken two by two.
 An item then lies in one window and makes up a fifth of it or more. Any
 shared minimum makes the item a candidate, which is verified by exact
-containment of its shingles in the whole document.
+containment of its shingles in the whole document. An item of under five words
+has no shingle; it is looked up among all runs of as many words.
 
 Items are taken in blocks of bounded size, each sent to all workers and
 held against all documents, so no document text is shuffled.
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.llm.texts import by_bytes, shingle_hashes
+from starlayer.llm.texts import SHINGLE_WORDS, by_bytes, run_hashes, shingle_hashes, word_hashes
 
 MINIMA = 40  # a candidate with a fifth of its window is missed with probability 0.8 ** 40
 BLOCK_ITEMS = 20_000
@@ -40,7 +41,14 @@ class ItemIndex:
         hashes, offsets = shingle_hashes(pa.array([text for _, text in items], pa.string()))
         self.ids = [i for i, _ in items]
         self.sets = [np.unique(hashes[a:b]) for a, b in zip(offsets, offsets[1:])]
-        runs = np.diff(offsets)
+        words = np.diff(word_hashes(pa.array([text for _, text in items], pa.string()))[1])
+        self.short = {}
+        for n in range(1, SHINGLE_WORDS):
+            members = np.flatnonzero(words == n)
+            if len(members):
+                order = members[np.argsort(hashes[offsets[members]], kind="stable")]
+                self.short[n] = hashes[offsets[order]], order
+        runs = np.where(words >= SHINGLE_WORDS, np.diff(offsets), 0)
         self.classes = []
         for size in sorted({1 << max(0, int(n) - 1).bit_length() for n in runs if n}):
             members = [i for i, n in enumerate(runs) if n and size // 2 < n <= size]
@@ -53,6 +61,17 @@ class ItemIndex:
                 tables.append((minima[order], np.array(members)[order], seen))
             self.classes.append((size, tables))
 
+    def short_matches(self, texts: pa.Array) -> list[tuple[int, int, float]]:
+        """``(document, item, 1.0)`` for the items of under five words whose words stand in a document one after another."""
+        found: set[tuple[int, int]] = set()
+        words, offsets = word_hashes(texts) if self.short else (None, None)
+        for n, (known, items) in self.short.items():
+            runs, docs = run_hashes(words, offsets, n)
+            first, last = np.searchsorted(known, runs), np.searchsorted(known, runs, side="right")
+            for at in np.flatnonzero(last > first):
+                found.update((int(docs[at]), int(i)) for i in items[first[at]:last[at]])
+        return [(d, i, 1.0) for d, i in sorted(found)]
+
     def matches(self, shingles: np.ndarray, offsets: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
         """``(document, item, containment)`` at or above the threshold."""
         counts = np.diff(offsets)
@@ -92,8 +111,8 @@ def find_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     benchmark item whose five-word shingles it holds to ``threshold`` or more.
 
     ``text_key`` is ``texts.text_key`` of the document. NULL texts and texts
-    without words match nothing. An item of under five words only matches a
-    text of just these words. Repeated document rows and items repeat their matches.
+    without words match nothing. An item of under five words matches where all
+    of them stand one after another. Repeated document rows and items repeat their matches.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_key"),
@@ -108,7 +127,7 @@ def find_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(shared.value)
             for batch in by_bytes(batches, "text"):
-                found = index.matches(*shingle_hashes(batch.column(2)), threshold)
+                found = index.matches(*shingle_hashes(batch.column(2)), threshold) + index.short_matches(batch.column(2))
                 rows = pa.array([d for d, _, _ in found], pa.int64())
                 item_ids = pa.array([index.ids[i] for _, i, _ in found], shared_type)
                 yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows), item_ids,

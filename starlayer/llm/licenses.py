@@ -38,9 +38,7 @@ def _template_grams(spark) -> DataFrame:
     rows = [(-1, "", 0, 1, False, END, None)]
     for t, (phrase, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
         words = phrase.split()
-        # Pairs of short words alone ("in the") say nothing about licenses in long notices.
-        grams = [(i, a, b) for i, (a, b) in enumerate(zip(words, words[1:])) if len(words) < 6 or max(len(a), len(b)) > 5]
-        rows += [(t, label, i, len(grams), t < len(PHRASES), a, b) for i, a, b in grams]
+        rows += [(t, label, i, len(words) - 1, t < len(PHRASES), a, b) for i, (a, b) in enumerate(zip(words, words[1:]))]
     return spark.createDataFrame(rows, "template int, label string, at int, grams int, base boolean, a string, b string")
 
 
@@ -55,13 +53,15 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), SEPARATORS), "")
     texts = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"),
                         F.concat(words, F.array(F.lit(END))).alias("words"))
-    places = texts.select("id", "key", "words", F.posexplode(F.transform(
-        "words", lambda w, i: F.xxhash64(w, F.get("words", i + 1)))).alias("place", "gram"))
-    templates = _template_grams(docs.sparkSession).withColumn("gram", F.xxhash64("a", "b"))
-    found = (places.join(F.broadcast(templates), "gram")
-             .filter(F.get("words", "place").eqNullSafe(F.col("a")) & F.get("words", F.col("place") + 1).eqNullSafe(F.col("b"))))
+    # Each pair travels without the rest of its text, so that the work grows with the length of the text.
+    pairs = F.transform("words", lambda w, i: F.struct(w.alias("a"), F.get("words", i + 1).alias("b")))
+    places = texts.select("id", "key", F.posexplode(pairs).alias("place", "pair")).select("id", "key", "place", "pair.*")
+    places = places.withColumn("gram", F.xxhash64("a", "b"))
+    templates = _template_grams(docs.sparkSession).select(
+        F.xxhash64("a", "b").alias("gram"), F.col("a").alias("ta"), F.col("b").alias("tb"), "template", "label", "at", "grams", "base")
+    found = (places.join(F.broadcast(templates), "gram").filter((F.col("a") == F.col("ta")) & F.col("b").eqNullSafe(F.col("tb"))))
     votes = (found.groupBy("id", "key", "template", "label", "grams", "base", (F.col("place") - F.col("at")).alias("diagonal"))
-             .agg(F.count(F.lit(1)).alias("votes")))
+             .agg(F.count(F.lit(1)).alias("votes"), F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))).alias("seen")))
 
     # Diagonals of one template in one text, in order; a gap starts a new span.
     row = Window.partitionBy("id", "key", "template").orderBy("diagonal")
@@ -70,13 +70,13 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spans = (votes.withColumn("apart", apart)
              .withColumn("span", F.sum(F.col("apart").cast("int")).over(row))
              .groupBy("id", "key", "template", "label", "grams", "base", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("first")))
+             .agg(F.sum("votes").alias("votes"), F.bit_count(F.bit_or("seen")).alias("seen"), F.min("diagonal").alias("first")))
 
     is_end = F.col("template") < 0
     per_text = spans.groupBy("id", "key").agg(
         F.max(F.when(is_end, F.col("votes"))).alias("rows"), F.max(F.when(is_end, F.col("first"))).alias("n_words"),
-        F.collect_list(F.when(~is_end, F.struct("first", "label", "base", "votes", "grams"))).alias("spans"))
-    share = lambda s: F.least(F.lit(1.0), s["votes"] / (s["grams"] * F.col("rows")))
+        F.collect_list(F.when(~is_end, F.struct("first", "label", "base", "seen", "grams"))).alias("spans"))
+    share = lambda s: s["seen"] / s["grams"]  # a pair of the template counts once, however often the span repeats it
     per_text = (per_text
                 .withColumn("spans", F.array_sort(F.transform("spans", lambda s: F.struct(
                     s["first"].cast("long").alias("first"), s["label"].alias("label"), s["base"].alias("base"), share(s).alias("share")))))

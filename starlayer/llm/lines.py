@@ -111,7 +111,8 @@ def apply_bitmap(text: str | None, keep: bytes | None) -> tuple[str, int, int]:
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the columns ``n_lines, n_dropped, kept_text`` added, one row per row.
 
-    A NULL text is one empty line, and a text all of whose lines go is empty."""
+    A NULL text is one empty line, and a text all of whose lines go is empty.
+    Columns of ``docs`` that have these names are left out."""
     maps = kept_lines(docs, id_col, text_col)
 
     @F.arrow_udf("struct<text string, lines long, dropped long>")
@@ -123,5 +124,5 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
                        text_key(F.col(text_col)).alias("key"), F.col(text_col).cast("string").alias("text"))
     return (rows.join(maps, ["id", "key"], "left").select("row", cut("text", "keep").alias("cut"))
-            .select("row.*", F.col("cut.lines").alias("n_lines"), F.col("cut.dropped").alias("n_dropped"),
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped", "kept_text")], F.col("cut.lines").alias("n_lines"), F.col("cut.dropped").alias("n_dropped"),
                     F.col("cut.text").alias("kept_text")))

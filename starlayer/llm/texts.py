@@ -104,6 +104,19 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(sums[take]), out_offsets
 
 
+def run_hashes(words: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``length`` words, up to four, and the text that each lies in.
+
+    ``words`` and ``offsets`` come from ``word_hashes``. A run hashes like a whole text of these words.
+    """
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    starts = np.flatnonzero(np.arange(len(words)) + length <= offsets[1:][text])
+    sums = np.full(len(starts), length, dtype=np.uint64)
+    for k in range(length):
+        sums += words[starts + k] * _POSITION[k]
+    return mix(sums), text[starts]
+
+
 def by_bytes(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``size`` bytes of text, or one text."""
     for batch in batches:

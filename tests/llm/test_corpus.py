@@ -201,3 +201,21 @@ def test_learned_scores_on_held_out_labels(spark, data_root, documents):
                                  tokens.encode_texts, secrets.scan_secrets])
 def test_empty_tables_give_empty_results(documents, job):
     assert job(documents.filter("false")).count() == 0
+
+
+def test_short_items_are_found_inside_documents(spark, prose):
+    items = spark.createDataFrame([(1, "Zebra crossing ahead"), (2, "zebra"), (3, "ahead zebra crossing"), (4, "zebra crossing ahead of us")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, prose(2000, 1) + " ZEBRA, crossing; ahead " + prose(900, 2)), (2, prose(300, 3)), (3, "zebra"), (4, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.containment) for r in contamination.find_contaminated(docs, items).collect()} == {(1, 1, 1.0), (1, 2, 1.0), (3, 2, 1.0)}
+
+
+def test_a_notice_with_a_changed_word_is_found_and_repeated_pairs_are_not(spark, prose):
+    changed = "you may not use this file except in accordance with the license"
+    repeated = " ".join(["not use this file"] * 12)
+    docs = spark.createDataFrame([(1, f"{prose(50, 1)} {changed} {prose(50, 2)}"), (2, repeated)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == {1: "apache-notice", 2: ""}
+
+
+def test_columns_named_like_results_of_line_dedup_do_not_clash(spark):
+    docs = spark.createDataFrame([(1, "a\nb", 7, "x")], "doc_id long, text string, n_lines long, kept_text string")
+    assert lines.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", "kept_text").collect() == [(1, 2, 0, "a\nb")]
