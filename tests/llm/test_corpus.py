@@ -219,3 +219,13 @@ def test_a_notice_with_a_changed_word_is_found_and_repeated_pairs_are_not(spark,
 def test_columns_named_like_results_of_line_dedup_do_not_clash(spark):
     docs = spark.createDataFrame([(1, "a\nb", 7, "x")], "doc_id long, text string, n_lines long, kept_text string")
     assert lines.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", "kept_text").collect() == [(1, 2, 0, "a\nb")]
+
+
+def test_pattern_voters_and_every_marked_term_vote(spark, prose):
+    voters = toxicity.Voters(("abcd+", "abcd", "!shouting", "!disguised", "!stretched", "of "))
+    assert [voters.hits(t) for t in ("abcdx abcdy", "abcdx abcdx", "SHOUT", "id1ot", "nooo", "of", "offer", "")] == [[0, 1], [1], [2], [3], [4], [5], [], []]
+    marks = [f"mark{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]  # made-up insults, more than a short list holds
+    rows = [(i, prose(40, i) + (" " + " ".join(marks) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(120)]
+    terms = toxicity.mine_terms(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert {m + " " for m in marks} <= set(terms) and "mark+" in terms
+    assert toxicity.mine_terms(spark.createDataFrame([], "text string, label int")) == []
