@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starlayer.plans import analytics, forecasts, learning, patterns, quality, reports, silver, star
+from starlayer.session import fresh_dir
 from starlayer.sources.extracts import read_source, read_sources
 
 
@@ -37,6 +38,11 @@ def _fact_with(spark: SparkSession, root: str, products: tuple = (), customers:
     return gold(spark, root, products, customers).fact_sales
 
 
+def _lines(spark: SparkSession, root: str, *products: str) -> DataFrame:
+    """Sales lines with product attributes, for analyses that need no surrogate key."""
+    return star.sales_lines(silver_tables(spark, root), products)
+
+
 REPORT_CUSTOMER_COLUMNS = ("customer_id", "customer_number", "first_name", "last_name", "birthdate")
 REPORT_PRODUCT_COLUMNS = ("product_name", "category", "subcategory", "cost")
 
@@ -121,29 +127,28 @@ def enrich_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Yearly sales, customer lines and quantity."""
-    return analytics.sales_by_year(gold(spark, root).fact_sales)
+    return analytics.sales_by_year(_lines(spark, root))
 
 
 def monthly_running_sales(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales with running total and running mean price per year."""
-    return analytics.monthly_running_sales(gold(spark, root).fact_sales)
+    return analytics.monthly_running_sales(_lines(spark, root))
 
 
 def product_yearly_performance(spark: SparkSession, root: str) -> DataFrame:
     """Yearly sales per product name against its mean and previous year."""
-    g = gold(spark, root, product_columns=("product_name",))
-    return analytics.product_yearly_performance(g.fact_sales, g.dim_products)
+    return analytics.product_yearly_performance(_lines(spark, root, "product_name"), None)
 
 
 def category_share(spark: SparkSession, root: str) -> DataFrame:
     """Each category's sales and share of all sales."""
-    g = gold(spark, root, product_columns=("category",))
-    return analytics.category_share(g.fact_sales, g.dim_products)
+    return analytics.category_share(_lines(spark, root, "category"), None)
 
 
 def cost_segments(spark: SparkSession, root: str) -> DataFrame:
     """Current products per cost band."""
-    return analytics.cost_segments(dim_products(spark, root))
+    s = silver_tables(spark, root)
+    return analytics.cost_segments(star.product_rows(s["crm_prd_info"], s["erp_px_category"]))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +184,10 @@ def churn_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 def top_bottom_products(spark: SparkSession, root: str) -> DataFrame:
     """The five best and five worst products by sales."""
-    return analytics.top_bottom_products(_product_report(spark, root))
+    # Both lists come from one written report, so sales are read once.
+    path = fresh_dir(spark, "product-report")
+    _product_report(spark, root).select("product_key", "product_name", "total_sales").write.parquet(path)
+    return analytics.top_bottom_products(spark.read.parquet(path))
 
 
 def product_share(spark: SparkSession, root: str) -> DataFrame:
@@ -194,12 +202,12 @@ def product_revenue_pareto(spark: SparkSession, root: str) -> DataFrame:
 
 def seasonal_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales and share per calendar month across years."""
-    return analytics.seasonal_sales(gold(spark, root).fact_sales)
+    return analytics.seasonal_sales(_lines(spark, root))
 
 
 def product_line_sales(spark: SparkSession, root: str) -> DataFrame:
     """Yearly sales, quantity and orders per product line."""
-    return analytics.product_line_sales(_fact_with(spark, root, products=("product_line",)))
+    return analytics.product_line_sales(_lines(spark, root, "product_line"))
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +227,7 @@ def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def shipping_lead_times(spark: SparkSession, root: str) -> DataFrame:
     """Yearly days from order to shipment, late and early lines."""
-    return analytics.shipping_lead_times(gold(spark, root).fact_sales)
+    return analytics.shipping_lead_times(_lines(spark, root))
 
 
 def customer_order_intervals(spark: SparkSession, root: str) -> DataFrame:
@@ -240,12 +248,12 @@ def sales_by_country_year(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_category_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales, quantity and orders per category."""
-    return analytics.sales_by_category_month(_fact_with(spark, root, products=("category",)))
+    return analytics.sales_by_category_month(_lines(spark, root, "category"))
 
 
 def category_yearly_growth(spark: SparkSession, root: str) -> DataFrame:
     """Each category's yearly sales against its previous year."""
-    return analytics.category_yearly_growth(_fact_with(spark, root, products=("category",)))
+    return analytics.category_yearly_growth(_lines(spark, root, "category"))
 
 
 def sales_margin_by_year(spark: SparkSession, root: str) -> DataFrame:

@@ -60,7 +60,7 @@ def monthly_running_sales(fact: DataFrame) -> DataFrame:
     return out.select("order_year", "order_month", "total_sales", "running_total_sales", "running_avg_price")
 
 
-def product_yearly_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
+def product_yearly_performance(fact: DataFrame, products: DataFrame | None) -> DataFrame:
     """Yearly sales per product name against its mean year and previous year."""
     lines = attach_products(dated(fact), products, ("product_name",))
     yearly = (lines.groupBy(F.year("order_date").alias("order_year"), "product_name")
@@ -71,7 +71,7 @@ def product_yearly_performance(fact: DataFrame, products: DataFrame) -> DataFram
                       "py_sales", "diff_py", "py_label")
 
 
-def category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
+def category_share(fact: DataFrame, products: DataFrame | None) -> DataFrame:
     """Each category's sales, all sales, and its share as a percentage label.
 
     Undated lines count; lines without a product or category form the NULL
@@ -85,7 +85,7 @@ def category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
 def cost_segments(products: DataFrame) -> DataFrame:
     """Number of current products per cost band."""
     return (products.groupBy(cost_band("cost").alias("segment"))
-            .agg(F.count("product_key").alias("total_product")))
+            .agg(F.count(F.lit(1)).alias("total_product")))
 
 
 def customer_spend(fact: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def report_products(fact: DataFrame, products: DataFrame,
                         F.count_distinct("customer_key").alias("unique_customer"),
                         F.sum("sales_amount").cast("long").alias("total_sales"),
                         F.sum("quantity").cast("long").alias("total_quantity_sold"),
-                        F.round(F.avg(unit), 1).alias("avg_selling_price")))
+                        # Decimals add up to the same sum in any order, doubles do not.
+                        F.round(F.avg(unit.cast("decimal(28,10)")).cast("double"), 1).alias("avg_selling_price")))
     return per_product.select(
         "product_key", "product_name", "category", "subcategory", "last_order",
         months_crossed("last_order", day).alias("recency"),

@@ -20,19 +20,19 @@ from starlayer.operators.joins import left_join_on
 from starlayer.operators.projection import conform_columns
 from starlayer.operators.ranking import surrogate_key
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customer dimension: silver customers with ERP birthdate, gender and country.
+
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension's rows without their keys: silver customers with ERP birthdate, gender and country.
 
     Both ERP tables match the customer number ignoring case and trailing
     spaces. A customer with several ERP matches gets one row per matching
     pair. Gender comes from the CRM record unless it is unknown there.
-    Keys are numbered by customer id.
     """
     demo = demographics.select(F.col("cid").alias("_demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("loc_cid").alias("_loc_cid"), "loc_country")
     joined = left_join_on(customers, demo, match_key("cst_key"), match_key("_demo_cid"))
     joined = left_join_on(joined, loc, match_key("cst_key"), match_key("_loc_cid"))
-    conformed = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -44,7 +44,11 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
-    return surrogate_key(conformed, ["customer_id"], "customer_key")
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension, with keys numbered by customer id."""
+    return surrogate_key(customer_rows(customers, demographics, locations), ["customer_id"], "customer_key")
 
 
 def current_products(products: DataFrame) -> DataFrame:
@@ -52,17 +56,17 @@ def current_products(products: DataFrame) -> DataFrame:
     return products.filter(F.col("prd_end_dt").isNull())
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension: current versions with their category and subcategory.
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension's rows without their keys: current versions with their category and subcategory.
 
     Products whose category id has no category row keep NULL category
-    columns. Keys are numbered by start date, then product number. The
+    columns. The
     category table is small and fixed, so Spark broadcasts it by its own
     size check; were it ever large, the same plan joins by shuffle.
     """
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     joined = left_join_on(current_products(products), cats, match_key("cat_id"), match_key("_cat_id"))
-    conformed = joined.select(
+    return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -74,7 +78,11 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    return surrogate_key(conformed, ["start_date", "product_number"], "product_key")
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension, with keys numbered by start date, then product number."""
+    return surrogate_key(product_rows(products, categories), ["start_date", "product_number"], "product_key")
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
@@ -164,6 +172,19 @@ def build_dimensions(silver: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame
         return customers.result(), products.result()
 
 
+def sales_lines(silver: dict[str, DataFrame], product_columns: tuple = (), customer_columns: tuple = ()) -> DataFrame:
+    """The sales fact for analyses that need attributes but no surrogate keys.
+
+    Lines and repeated matches are those of ``fact_sales``, but the dimensions
+    are neither numbered nor written: a key column only tells whether the line has
+    a match (1) or not (NULL).
+    """
+    found = F.lit(1).cast("long")
+    products = product_rows(silver["crm_prd_info"], silver["erp_px_category"]).withColumn("product_key", found)
+    customers = (customer_rows(silver["crm_cust_info"], silver["erp_cust_info"], silver["erp_loc_info"]).withColumn("customer_key", found))
+    return fact_sales(silver["crm_sales_details"], products, customers, product_columns, customer_columns)
+
+
 def build_star(silver: dict[str, DataFrame], product_columns: tuple = (),
                customer_columns: tuple = ()) -> Star:
     """Dimensions and fact from the six silver tables; the fact may carry

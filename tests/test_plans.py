@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from starlayer import jobs
+from starlayer.operators import ranking
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -28,8 +31,19 @@ def test_sales_scan_reads_only_needed_columns(spark, small):
 
 def test_attribute_analyses_join_each_dimension_once(spark, small):
     import re
-    for name in ("product_yearly_performance", "report_products", "report_customers", "sales_by_country_year"):
+    for name in ("report_products", "report_customers", "sales_by_country_year", "product_yearly_performance"):
         df = getattr(jobs, name)(spark, small)
         logical = df._jdf.queryExecution().optimizedPlan().toString()
         joins = re.findall(r"Join (LeftOuter|Inner|Cross)", logical)
-        assert joins == ["LeftOuter", "LeftOuter"], (name, joins)
+        # Dimensions that are not written first bring their own joins: categories and product versions, demographics and locations.
+        own = ["Inner"] + ["LeftOuter"] * 3 if name == "product_yearly_performance" else []
+        assert sorted(joins) == sorted(["LeftOuter", "LeftOuter"] + own), (name, joins)
+
+
+@pytest.mark.parametrize("name", ["sales_by_year", "monthly_running_sales", "product_yearly_performance", "category_share", "cost_segments",
+                                  "seasonal_sales", "shipping_lead_times", "product_line_sales", "sales_by_category_month", "category_yearly_growth"])
+def test_analyses_without_keys_write_nothing(spark, small, monkeypatch, name):
+    def refuse(*_):
+        raise AssertionError("dimensions were numbered")
+    monkeypatch.setattr(ranking, "fresh_dir", refuse)
+    assert getattr(jobs, name)(spark, small).columns
