@@ -195,7 +195,8 @@ def link_texts(places: DataFrame, sketches: DataFrame, threshold: float, part_si
     visits = (texts.filter("class != largest").withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .filter("visited != part").select(*bucket, F.col("visited").alias("part"), "node", "class", F.lit(True).alias("moved")))
     across = linked(texts.select(*part_of, "node", "class", F.lit(False).alias("moved")).union(visits))
-    return within.union(across)
+    # The classes found so far stand for the links within, so that later steps start from stars instead of chains.
+    return known.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(across)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
