@@ -2,9 +2,10 @@
 
 Three base patterns find secrets by their form. Beside them each text is
 lexed for assignments (``name = "literal"``, ``name: literal``,
-``name = other_name``); constants are propagated through names, and a
-literal counts as a secret when a name it reaches is a sensitive one and
-the literal looks random enough.
+``name = other_name``, ``<name>literal</name>``); constants are propagated
+through names, whether defined before or after their use, and a literal
+counts as a secret when a name it reaches is a sensitive one and the literal
+looks random enough.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "sec
 # Names and literals are read whole. A literal over several lines is read ahead to its closing quote, and the scan
 # goes on inside it, so that a stray quote hides no later assignment.
 PAIR = re.compile(r"""(?<![\w.-])[\d.-]*+([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=|:)[ \t]*+"""
-                  r"""(?:"([^"\n]{6,}+)"|'([^'\n]{6,}+)'|(?="([^"]{6,}+)")|(?='([^']{6,}+)')|([\w+/.=-]++))""", re.ASCII)
+                  r"""(?:"([^"\n]{6,}+)"|'([^'\n]{6,}+)'|(?="([^"]{6,}+)")|(?='([^']{6,}+)')|(?=`([^`]{6,}+)`)|([\w+/.=-]++))""", re.ASCII)
+UNQUOTED = PAIR.groups
+ELEMENT = re.compile(r"<([A-Za-z_][\w.-]*+)[^<>]*+>\s*+([^<>]{6,}+)</\1\s*+>", re.ASCII)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|<.*>|\$\{.*\}|your.*|example.*|changeme|none|null|true|false)$")
 
@@ -53,16 +56,30 @@ def assigned_secrets(text: str, threshold: float = 0.6) -> list[tuple[int, int]]
     """Spans of literals that reach a sensitive name, directly or through other names."""
     literals: dict[str, list[tuple[int, int]]] = {}
     scores: dict[tuple[int, int], float] = {}
+    words: dict[tuple[int, int], str] = {}  # unquoted values, which a later line may turn out to define
     for m in PAIR.finditer(text):
         name, group = m[1], m.lastindex
         value = m[group]
-        spans = literals.get(value) if group == 6 else None
+        spans = literals.get(value) if group == UNQUOTED else None
         if spans is None:
             spans = [m.span(group)] if len(value) >= 6 and not PLACEHOLDER.match(value) else []
+            if group == UNQUOTED:
+                words.update(dict.fromkeys(spans, value))
         literals[name] = spans
         score = name_score(name)
         for span in spans if score else ():
             scores[span] = max(scores.get(span, 0.0), score)
+    for start in sorted(scores, key=scores.get, reverse=True):
+        reached = [start]
+        while reached:
+            for span in literals.get(words.get(reached.pop()), ()):
+                if scores.get(span, 0.0) < scores[start]:
+                    scores[span] = scores[start]
+                    reached.append(span)
+    scores = {span: score for span, score in scores.items() if words.get(span) not in literals}
+    for m in ELEMENT.finditer(text):
+        if not PLACEHOLDER.match(m[2]):
+            scores[m.span(2)] = max(scores.get(m.span(2), 0.0), name_score(m[1]))
     return [s for s, score in sorted(scores.items()) if score * randomness(text[s[0]:s[1]]) >= threshold]
 
 
@@ -71,7 +88,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     base = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     base += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     base += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    return sorted(base + [(a, 3, b) for a, b in assigned_secrets(text)]) if "=" in text or ":" in text else sorted(base)
+    return sorted(base + [(a, 3, b) for a, b in assigned_secrets(text)]) if re.search("[=:]|</", text) else sorted(base)
 
 
 def written(spans: list[tuple[int, int, int]]) -> str:

@@ -176,6 +176,31 @@ def test_long_secrets_are_read_whole():
     assert (len(stray), len(stray) + 40) in secrets.assigned_secrets(stray + value[:40] + "'")
 
 
+@pytest.mark.parametrize("text", [
+    'signing_key = LATER_VALUE\nLATER_VALUE = "{}"', 'second = third_name\npassphrase = second\nthird_name = "{}"',
+    "private_key = `{}`", "<private_key>{}</private_key>", '<signing-key use="all">\n{}</signing-key>'])
+def test_secrets_behind_later_constants_backticks_and_elements(text):
+    value = "q8Zr2LmT9xKw4Vn7"  # made up for the test
+    at = text.index("{}")
+    assert secrets.assigned_secrets(text.format(value)) == [(at, at + len(value))]
+
+
+def test_names_and_harmless_elements_are_no_secrets():
+    assert secrets.assigned_secrets("connect(passphrase=passphrase)\n<colour>q8Zr2LmT9xKw4Vn7</colour>") == []
+
+
+def test_base_patterns_equal_a_plain_search(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    assign = re.compile("(password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A)
+    expected = {}
+    for doc_id, text in texts(docs):
+        found = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[2]) >= 6]
+        found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        expected[doc_id] = sha(",".join(f"{('assign', 'access', 'hex')[k]}:{a}:{b}" for a, k, b in sorted(found)))
+    assert {r["doc_id"]: r["base_sha256"] for r in secrets.scan_secrets(docs).collect()} == expected
+
+
 def test_short_words_count_in_scores_as_in_training(spark):
     model = toxicity.ToxicityModel(("abc ", "de ", "idiot ", "wort"), np.array([1.0, 2.0, 4.0, 8.0, -3.0]))
     rows = [(i, t) for i, t in enumerate(["Abc", "de abc", "abcd", "an idiot", "worte de", "", None])]
