@@ -109,3 +109,23 @@ def test_suggestions_for_misspelt_keys(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("demographics", " CS002", "CS002", 0), ("demographics", "CS003", "CS0033", 1), ("demographics", "CS003", "CS003X", 1),
         ("demographics", "CS9", "CS04", 2), ("categories", "PA_PD", "PA_PE", 1)}
+
+
+def test_drilldown_counts_orders_once_per_group_without_repeating_lines(spark):
+    day, later = dt.date(2024, 1, 5), dt.date(2024, 2, 5)
+    lines = spark.createDataFrame(
+        [("o1", 1, "A", "a1", "X", day, 5, 1), ("o1", 1, "A", "a2", "X", day, 7, 1), ("o1", 2, "B", None, None, later, 1, 1),
+         (None, 2, "A", "a1", "X", day, 2, 1), ("o2", None, None, None, "X", later, None, 3), ("o2", 1, "A", "a1", "X", None, 9, 1)],
+        "order_number string, customer_key long, category string, subcategory string, country string, order_date date, sales_amount long, quantity int")
+    result = patterns.sales_drilldown(lines)
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan  # 54 copies of each line
+    found = {(r.product_level, r.category, r.subcategory, r.place_level, r.country, r.time_level, r.order_year, r.order_month):
+             (r.total_sales, r.total_quantity, r.total_orders, r.total_customers) for r in result.collect()}
+    assert found["all", None, None, "all", None, "all", None, None] == (15, 7, 2, 2)
+    assert found["category", "A", None, "all", None, "all", None, None] == (14, 3, 1, 2)
+    assert found["category", None, None, "all", None, "all", None, None] == (None, 3, 1, 0)
+    assert found["all", None, None, "country", "X", "month", 2024, 1] == (14, 3, 1, 2)
+    assert found["subcategory", "A", "a1", "country", "X", "year", 2024, None] == (7, 2, 1, 2)
+    assert found["all", None, None, "country", None, "all", None, None] == (1, 1, 1, 1)
+    assert len({(k[0], k[3], k[5]) for k in found}) == 18
