@@ -67,10 +67,10 @@ def report_products(fact: DataFrame, products: DataFrame,
     """Per product: orders, customers, sales, quantity, recency, lifespan,
     performance band, mean selling price and average order and monthly revenue."""
     day = F.lit(as_date(as_of))
-    lines = _product_lines(fact, products)
     unit = F.when(F.col("quantity") != 0,
                   F.col("sales_amount").cast("double") / F.col("quantity").cast("double"))
-    per_product = (lines.groupBy("product_key", "product_name", "category", "subcategory", "cost")
+    # Names join the finished totals: they would widen every shuffled line.
+    per_product = (dated(fact).groupBy("product_key")
                    .agg(F.max("order_date").alias("last_order"),
                         months_crossed(F.min("order_date"), F.max("order_date")).alias("lifespan"),
                         F.count_distinct("order_number").alias("total_order"),
@@ -79,7 +79,7 @@ def report_products(fact: DataFrame, products: DataFrame,
                         F.sum("quantity").cast("long").alias("total_quantity_sold"),
                         # Decimals add up to the same sum in any order, doubles do not.
                         F.round(F.avg(unit.cast("decimal(28,10)")).cast("double"), 1).alias("avg_selling_price")))
-    return per_product.select(
+    return attach_products(per_product, products, ("product_name", "category", "subcategory")).select(
         "product_key", "product_name", "category", "subcategory", "last_order",
         months_crossed("last_order", day).alias("recency"),
         product_segment("total_sales").alias("product_segment"),

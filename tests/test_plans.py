@@ -37,9 +37,17 @@ def test_attribute_analyses_join_each_dimension_once(spark, small):
         joins = re.findall(r"Join (LeftOuter|Inner|Cross)", logical)
         # Dimensions that are not written first bring their own joins: categories and product versions, demographics and locations.
         own = ["Inner"] + ["LeftOuter"] * 3 if name == "product_yearly_performance" else []
+        # The product report looks its names up once per product, after the totals.
+        own = ["LeftOuter"] if name == "report_products" else own
         assert sorted(joins) == sorted(["LeftOuter", "LeftOuter"] + own), (name, joins)
 
 
+def test_product_totals_shuffle_keys_instead_of_names(spark, small):
+    plan = jobs.report_products(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expanded and not any("product_name" in line or "category" in line for line in expanded)
+
+
 @pytest.mark.parametrize("name", ["sales_by_year", "monthly_running_sales", "product_yearly_performance", "category_share", "cost_segments",
                                   "seasonal_sales", "shipping_lead_times", "product_line_sales", "sales_by_category_month", "category_yearly_growth"])
 def test_analyses_without_keys_write_nothing(spark, small, monkeypatch, name):
