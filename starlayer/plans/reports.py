@@ -10,8 +10,9 @@ customer's or product's lines over many tasks before the final merge.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions.bands import age_band, customer_segment, product_segment
@@ -58,10 +59,6 @@ def report_customers(fact: DataFrame, customers: DataFrame,
         *_averages("total_sales", "total_order", "lifespan", "avg_order_value", "avg_monthly_spend"))
 
 
-def _product_lines(fact: DataFrame, products: DataFrame) -> DataFrame:
-    return attach_products(dated(fact), products, ("product_name", "category", "subcategory", "cost"))
-
-
 def report_products(fact: DataFrame, products: DataFrame,
                     as_of: dt.date | str | None = None) -> DataFrame:
     """Per product: orders, customers, sales, quantity, recency, lifespan,
@@ -88,17 +85,21 @@ def report_products(fact: DataFrame, products: DataFrame,
         *_averages("total_sales", "total_order", "lifespan", "avg_order_value", "avg_monthly_revenue"))
 
 
-def report_products_approx(fact: DataFrame, products: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def report_products_approx(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Product report totals with sketched distinct orders and customers.
 
     The sketches merge map-side, so no exact distinct expansion is needed
-    when the fact is very large.
+    when the fact is very large. A sketch of few values is small, so that many
+    products with few orders each cost no more than their lines.
     """
-    lines = _product_lines(fact, products)
-    return (lines.groupBy("product_key", "product_name", "category", "subcategory", "cost")
+    # 2^k registers give a relative standard deviation of about 0.83 / sqrt(2^k).
+    k = F.lit(min(21, max(4, math.ceil(2 * math.log2(0.83 / rsd)))))
+
+    def estimate(c: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, k)), F.lit(0)).cast("long")
+
+    return (dated(fact).groupBy("product_key")
             .agg(F.sum("sales_amount").cast("long").alias("total_sales"),
                  F.sum("quantity").cast("long").alias("total_quantity_sold"),
-                 F.approx_count_distinct("order_number", rsd).alias("approx_total_order"),
-                 F.approx_count_distinct("customer_key", rsd).alias("approx_unique_customer"))
-            .select("product_key", "total_sales", "total_quantity_sold",
-                    "approx_total_order", "approx_unique_customer"))
+                 estimate("order_number").alias("approx_total_order"),
+                 estimate("customer_key").alias("approx_unique_customer")))

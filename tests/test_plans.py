@@ -48,6 +48,11 @@ def test_product_totals_shuffle_keys_instead_of_names(spark, small):
     assert expanded and not any("product_name" in line or "category" in line for line in expanded)
 
 
+def test_sketches_of_few_values_stay_small(spark, small):
+    plan = jobs.report_products_approx(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan  # the latter sends 13 KB per product and task
+
+
 @pytest.mark.parametrize("name", ["sales_by_year", "monthly_running_sales", "product_yearly_performance", "category_share", "cost_segments",
                                   "seasonal_sales", "shipping_lead_times", "product_line_sales", "sales_by_category_month", "category_yearly_growth"])
 def test_analyses_without_keys_write_nothing(spark, small, monkeypatch, name):
