@@ -36,19 +36,24 @@ def report_customers(fact: DataFrame, customers: DataFrame,
     """Per customer: orders, spend, quantity, products, recency, lifespan, age
     band, segment, average order value and average monthly spend."""
     day = F.lit(as_date(as_of))
-    lines = attach_customers(dated(fact), customers,
-                             ("customer_id", "customer_number", "first_name", "last_name", "birthdate"))
-    lines = lines.select("order_number", "product_key", "order_date", "sales_amount", "quantity",
-                         "customer_id", "customer_number",
-                         full_name("first_name", "last_name").alias("full_name"),
-                         years_crossed("birthdate", day).alias("age"))
-    per_customer = (lines.groupBy("customer_id", "customer_number", "full_name", "age")
-                    .agg(F.count_distinct("order_number").alias("total_order"),
-                         F.sum("sales_amount").cast("long").alias("total_sales"),
-                         F.sum("quantity").cast("long").alias("total_quantity"),
-                         F.count_distinct("product_key").alias("total_products"),
-                         F.max("order_date").alias("last_order"),
-                         months_crossed(F.min("order_date"), F.max("order_date")).alias("lifespan")))
+    # Names join the finished totals: they would widen every shuffled line.
+    per_key = (dated(fact).groupBy("customer_key")
+               .agg(F.count_distinct("order_number").alias("total_order"),
+                    F.sum("sales_amount").alias("total_sales"),
+                    F.sum("quantity").alias("total_quantity"),
+                    F.count_distinct("product_key").alias("total_products"),
+                    F.min("order_date").alias("_first"), F.max("order_date").alias("_last")))
+    named = attach_customers(per_key, customers, ("customer_id", "customer_number", "first_name", "last_name", "birthdate"))
+    # A customer id with several dimension rows has each of its lines once per row: amounts add up,
+    # while orders and products are the same ones for every row.
+    per_customer = (named.groupBy("customer_id", "customer_number", full_name("first_name", "last_name").alias("full_name"),
+                                  years_crossed("birthdate", day).alias("age"))
+                    .agg(F.max("total_order").alias("total_order"),
+                         F.sum("total_sales").cast("long").alias("total_sales"),
+                         F.sum("total_quantity").cast("long").alias("total_quantity"),
+                         F.max("total_products").alias("total_products"),
+                         F.max("_last").alias("last_order"),
+                         months_crossed(F.min("_first"), F.max("_last")).alias("lifespan")))
     return per_customer.select(
         "customer_id", "customer_number", "full_name", "age",
         age_band("age").alias("age_group"),

@@ -37,8 +37,8 @@ def test_attribute_analyses_join_each_dimension_once(spark, small):
         joins = re.findall(r"Join (LeftOuter|Inner|Cross)", logical)
         # Dimensions that are not written first bring their own joins: categories and product versions, demographics and locations.
         own = ["Inner"] + ["LeftOuter"] * 3 if name == "product_yearly_performance" else []
-        # The product report looks its names up once per product, after the totals.
-        own = ["LeftOuter"] if name == "report_products" else own
+        # The reports look names up once per product or customer, after the totals.
+        own = ["LeftOuter"] if name in ("report_products", "report_customers") else own
         assert sorted(joins) == sorted(["LeftOuter", "LeftOuter"] + own), (name, joins)
 
 
@@ -48,6 +48,12 @@ def test_product_totals_shuffle_keys_instead_of_names(spark, small):
     assert expanded and not any("product_name" in line or "category" in line for line in expanded)
 
 
+def test_customer_totals_shuffle_keys_instead_of_names(spark, small):
+    plan = jobs.report_customers(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expanded and not any("full_name" in line or "customer_number" in line for line in expanded)
+
+
 def test_sketches_of_few_values_stay_small(spark, small):
     plan = jobs.report_products_approx(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan  # the latter sends 13 KB per product and task
