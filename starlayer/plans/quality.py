@@ -19,6 +19,7 @@ from starlayer.functions.text import match_key
 from starlayer.operators.checks import distinct_values, key_violations, repeated_values, untrimmed_values
 from starlayer.operators.joins import left_join_on
 from starlayer.plans.star import Star, current_products
+from starlayer.session import fresh_dir
 
 # Oldest plausible birthdate.
 EARLIEST_BIRTHDATE = dt.date(1924, 1, 1)
@@ -113,9 +114,18 @@ def check_orphan_sales(fact: DataFrame) -> DataFrame:
 
 
 def check_duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
-    """Raw lines repeated with identical values in every column (NULL equals NULL)."""
+    """Raw lines repeated with identical values in every column (NULL equals NULL).
+
+    Nearly all lines differ, so only a hash of each is grouped and shuffled at
+    first. Lines whose hash repeats are then compared in full.
+    """
     cols = raw_sales.columns
-    return (raw_sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    hashed = raw_sales.withColumn("_line", F.xxhash64(*cols))
+    # Written first, so that the join knows how few they are.
+    path = fresh_dir(raw_sales.sparkSession, "repeated-lines")
+    hashed.groupBy("_line").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2").select("_line").write.parquet(path)
+    repeated = raw_sales.sparkSession.read.schema("_line long").parquet(path)
+    return (hashed.join(repeated, "_line", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2))
 
 

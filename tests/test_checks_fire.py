@@ -64,3 +64,10 @@ def test_orphans_and_duplicates(spark):
     assert quality.check_orphan_sales(fact).count() == 3
     raw = spark.createDataFrame([("SO1", None), ("SO1", None), ("SO2", "x")], "a string, b string")
     assert [tuple(r) for r in quality.check_duplicate_sales_lines(raw).collect()] == [("SO1", None, 2)]
+
+
+def test_repeated_lines_are_found_without_shuffling_every_line(spark):
+    rows = [("SO1", None), (None, "SO1"), ("SO2", "x"), ("SO2", "x"), (None, None), (None, None), (None, None)]
+    found = quality.check_duplicate_sales_lines(spark.createDataFrame(rows, "a string, b string"))
+    assert sorted((tuple(r) for r in found.collect()), key=str) == [("SO2", "x", 2), (None, None, 3)]
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()  # only lines with a repeated hash go on
