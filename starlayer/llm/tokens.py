@@ -3,8 +3,9 @@
 A text may be cut before any white-space character that follows another
 kind of character, or before the last white-space character of a run when
 a word follows: the tokenizer never merges across such places. The pieces
-between them repeat a lot, so each distinct piece is encoded once per
-worker and looked up afterwards.
+between them repeat a lot, so each distinct piece is counted once per
+worker and looked up afterwards. Encoding remembers the words of the
+tokenizer's own split pattern in the same way.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2
 BEFORE_SPACE = [c + " " for c in SPACES]
 ANY_PIECES = re.compile(f"[{SPACES}]?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
 CACHED_PIECES = 400_000
-CACHED_CHARACTERS = 8_000_000
+# An executor can have several workers, and each keeps what it remembers for as long as it lives.
+CACHED_WORDS = 200_000
+CACHED_CHARACTERS = 4_000_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -47,20 +50,20 @@ def pieces(text: str) -> list[str]:
 
 
 class _Cache(dict):
-    """Remembers what ``make`` gives for a piece of text, as long as few and short pieces were seen."""
+    """Remembers what ``make`` gives for a word or a pair of tokens, as long as few and short ones were seen."""
 
     def __init__(self, make: Callable):
         super().__init__()
         self.make = make
         self.characters = 0
 
-    def __missing__(self, piece):
-        self[piece] = value = self.make(piece)
-        self.characters += len(piece) if isinstance(piece, str) else 0
+    def __missing__(self, word):
+        self[word] = value = self.make(word)
+        self.characters += len(word) if isinstance(word, str) else 0
         return value
 
     def trim(self):
-        if len(self) > CACHED_PIECES or self.characters > CACHED_CHARACTERS:
+        if len(self) > CACHED_WORDS or self.characters > CACHED_CHARACTERS:
             self.clear()
             self.characters = 0
 
@@ -166,7 +169,6 @@ class BytePairCodec:
         self.longest = _Cache(self._longest)
         self.shorter = _Cache(lambda token: self._longest(table[token][:-1].decode("latin-1")))
         self.compatible = _Cache(self._compatible)
-        self.known = _Cache(self._piece)
         self.known_words = _Cache(self._word)
         self.words = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
 
@@ -208,11 +210,6 @@ class BytePairCodec:
         return next((self.id_of[b] for n in range(len(letters), 0, -1)
                      if (b := letters[:n].encode("latin-1")) in self.id_of), -1)
 
-    def _piece(self, piece: str) -> bytes:
-        words = self.words(piece)
-        # A piece that is one word is remembered as a piece; keeping it as a word too would double the memory.
-        return self._word(piece) if len(words) == 1 else b"".join(map(self.known_words.__getitem__, words))
-
     def _word(self, word: str) -> bytes:
         return array("i", self.encode_word(word.encode())).tobytes()
 
@@ -220,8 +217,7 @@ class BytePairCodec:
         """Token ids of a whole text; special strings become their own ids."""
         parts = []
         for i, part in enumerate(split_special(text, list(self.special))):
-            parts += [np.int32(self.special[part]).tobytes()] if i % 2 else map(self.known.__getitem__, pieces(part))
-        self.known.trim()
+            parts += [np.int32(self.special[part]).tobytes()] if i % 2 else map(self.known_words.__getitem__, self.words(part))
         self.known_words.trim()
         self.compatible.trim()
         return np.frombuffer(b"".join(parts), np.int32)

@@ -54,6 +54,13 @@ def test_tokens_equal_the_library_and_decode_to_the_text(documents):
         Counter((i, len(t.encode()), len(x), len(x) > 1024) for i, t, x in ids)
 
 
+def test_encoding_remembers_each_word_once():
+    own = tokens.BytePairCodec(tokens.tokenizer_json())
+    own.encode("alpha, beta. (gamma) delta-epsilon")
+    kept = [k for cache in vars(own).values() if isinstance(cache, dict) for k in cache if isinstance(k, str)]
+    assert " beta" in kept and " beta." not in kept  # not again with what follows it
+
+
 def test_exact_duplicates_equal_grouping_by_text(documents):
     groups = defaultdict(list)
     for i, t in texts(documents):
