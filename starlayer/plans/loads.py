@@ -59,13 +59,18 @@ def recorded_load(warehouse: Warehouse, landing: str, run_id: int, load_date: dt
 
 def profile_columns(df: DataFrame, table: str) -> DataFrame:
     """Per column: rows, filled values, distinct values, and the smallest and
-    largest value as text (NULL for text columns). The table is read once."""
-    measures = []
+    largest value as text (NULL for text columns).
+
+    Distinct values are counted apart from the rest: next to them, every value
+    that a task remembers would carry the other measures of all columns.
+    """
+    measures, distinct = [], []
     for i, field in enumerate(df.schema.fields):
         c = F.col(f"`{field.name}`")
         ends = [F.lit(None).cast("string")] * 2 if isinstance(field.dataType, StringType) else [F.min(c).cast("string"), F.max(c).cast("string")]
-        measures += [F.count(c).alias(f"filled{i}"), F.count_distinct(c).alias(f"distinct{i}"), ends[0].alias(f"min{i}"), ends[1].alias(f"max{i}")]
-    one = df.agg(F.count(F.lit(1)).alias("rows"), *measures)
+        measures += [F.count(c).alias(f"filled{i}"), ends[0].alias(f"min{i}"), ends[1].alias(f"max{i}")]
+        distinct.append(F.count_distinct(c).alias(f"distinct{i}"))
+    one = df.agg(F.count(F.lit(1)).alias("rows"), *measures).crossJoin(df.agg(*distinct))
     columns = [F.struct(F.lit(f.name).alias("column_name"), F.col("rows").alias("row_count"), F.col(f"filled{i}").alias("filled"),
                         F.col(f"distinct{i}").alias("distinct_values"), F.col(f"min{i}").alias("min_value"), F.col(f"max{i}").alias("max_value"))
                for i, f in enumerate(df.schema.fields)]

@@ -61,3 +61,12 @@ def test_readers_see_one_whole_load(spark, tmp_path):
     publish_set(wh, "silver", 3, {"a": spark.range(8), "b": spark.range(9)})
     assert {t: df.count() for t, df in reader.tables.items()} == {"a": 3, "b": 5}
     assert {t: df.count() for t, df in open_set(wh, "silver").tables.items()} == {"a": 8, "b": 9}
+
+
+def test_profiles_remember_distinct_values_without_other_measures(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (3, "b"), (None, "b")], "n int, t string")
+    profile = loads.profile_columns(rows, "made_up")
+    assert sorted(tuple(r) for r in profile.collect()) == [("made_up", "n", 4, 3, 2, "1", "3"), ("made_up", "t", 4, 3, 2, None, None)]
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expanded and not any("gid" in line and "max(" in line for line in plan.splitlines())
