@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.llm.texts import text_key
+from starlayer.session import fresh_dir
 
 STRIPPED = " \t\n\v\f\r"
 MIN_CHARS, MIN_DOCS = 40, 5
@@ -95,7 +96,11 @@ def kept_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             out.append(zlib.compress(np.packbits(keep).tobytes()))
         return pa.array(out, pa.binary())
 
-    return dropped.groupBy("id", "key").agg(F.collect_list("line").alias("lines")).select("id", "key", bitmap("lines").alias("keep"))
+    # Written here, so that the tasks that cut the texts need no second Python worker for the bitmaps.
+    path = fresh_dir(docs.sparkSession, "kept-lines")
+    (dropped.groupBy("id", "key").agg(F.collect_list("line").alias("lines")).select("id", "key", bitmap("lines").alias("keep"))
+     .write.parquet(path))
+    return docs.sparkSession.read.schema("id long, key long, keep binary").parquet(path)
 
 
 def apply_bitmap(text: str | None, keep: bytes | None) -> tuple[str, int, int]:
@@ -121,6 +126,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64()),
                                            pa.array([r[2] for r in rows], pa.int64())], ["text", "lines", "dropped"])
 
+    cut = cut.asNondeterministic()  # else a filter on its results cuts every text once more
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
                        text_key(F.col(text_col)).alias("key"), F.col(text_col).cast("string").alias("text"))
     return (rows.join(maps, ["id", "key"], "left").select("row", cut("text", "keep").alias("cut"))
