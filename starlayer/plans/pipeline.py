refresh_warehouse: count orders and customers per product in separate passes

Symptom: The refresh spills to disk, most of all in the two reports.
Evidence: At ten times the sf0.1 tables with 1.2 GB of heap for six tasks, the refresh spilled 699 MB, 242 MB of it in the product report. One aggregation held each line twice, each time with room for all totals.
Fix: When the fact is a written table, each distinct count reads and holds only its own two columns, and the results are combined per product. A fact that is still to be computed keeps the single aggregation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2716 -> 2150 s, shuffle 11.14 -> 9.64 GB, spill 2.14 -> 0.00 GB, read 8.26 -> 8.79 GB, longest task 41 -> 11 s, peak JVM execution memory of a task 940 -> 738 MB; at 6 GB of input CPU 12430 -> 10400 s, shuffle 89.16 -> 76.49 GB, spill 17.13 -> 0.00 GB, read 52.44 -> 56.58 GB, longest task 54 -> 13 s, peak JVM execution memory of a task 1141 -> 1040 MB; with hot keys, at 1 GB of input CPU 2489 -> 2279 s, shuffle 10.36 -> 9.17 GB, spill 1.61 -> 0.25 GB, read 8.16 -> 8.64 GB, longest task 65 -> 43 s, peak JVM execution memory of a task 1510 -> 941 MB.

@@ -97,7 +97,7 @@ def refresh_reports(warehouse: Warehouse, as_of: dt.date | str | None = None,
     g = warehouse.tables("gold", GOLD_RELATIONS)
     audit = refresh_tables(warehouse, "gold", {
         "report_customers": reports.report_customers(g["fact_sales"], g["dim_customers"], as_of),
-        "report_products": reports.report_products(g["fact_sales"], g["dim_products"], as_of),
+        "report_products": reports.report_products(g["fact_sales"], g["dim_products"], as_of, written=True),
     }, concurrent=True)
     customer_report = warehouse.table("gold", "report_customers")
     product_report = warehouse.table("gold", "report_products")

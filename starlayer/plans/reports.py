@@ -2,9 +2,9 @@
 
 Both start from dated fact lines, so entities without a dated sale are
 absent, and all lines without a matching dimension row collapse into one
-row with NULL attributes. The distinct counts are exact; Spark plans them
-by expanding each line once per distinct column, which spreads a hot
-customer's or product's lines over many tasks before the final merge.
+row with NULL attributes. The distinct counts are exact: each pair of a key
+and a counted value is found first, which spreads a hot customer's or product's
+lines over many tasks before the final merge.
 """
 
 from __future__ import annotations
@@ -31,6 +31,24 @@ def _averages(total: str, orders: str, lifespan: str, order_name: str, monthly_n
     ]
 
 
+def _totals_per_key(lines: DataFrame, key: str, totals: list[Column], distinct: dict[str, str],
+                    written: bool) -> DataFrame:
+    """``totals`` of each ``key`` (NULL is one too) and, per name in ``distinct``, its column's distinct values.
+
+    In a single aggregation, a task holds every line once per distinct count, each time with room for
+    all totals. Lines that are ``written`` to a table are cheap to read again, so each count
+    then reads and holds its own two columns only. Other lines would be computed again for each count.
+    """
+    counts = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
+    if not written:
+        return lines.groupBy(key).agg(*totals, *counts)
+    parts = lines.groupBy(key).agg(*totals)
+    for count in counts:
+        parts = parts.unionByName(lines.groupBy(key).agg(count), allowMissingColumns=True)
+    # Every column has one value per key, and NULL in the rows of the other parts.
+    return parts.groupBy(key).agg(*[F.max(c).alias(c) for c in parts.columns if c != key])
+
+
 def report_customers(fact: DataFrame, customers: DataFrame,
                      as_of: dt.date | str | None = None) -> DataFrame:
     """Per customer: orders, spend, quantity, products, recency, lifespan, age
@@ -64,23 +82,26 @@ def report_customers(fact: DataFrame, customers: DataFrame,
         *_averages("total_sales", "total_order", "lifespan", "avg_order_value", "avg_monthly_spend"))
 
 
-def report_products(fact: DataFrame, products: DataFrame,
-                    as_of: dt.date | str | None = None) -> DataFrame:
+def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date | str | None = None,
+                    written: bool = False) -> DataFrame:
     """Per product: orders, customers, sales, quantity, recency, lifespan,
-    performance band, mean selling price and average order and monthly revenue."""
+    performance band, mean selling price and average order and monthly revenue.
+
+    ``written`` says that ``fact`` is read from a table (see ``_totals_per_key``).
+    """
     day = F.lit(as_date(as_of))
     unit = F.when(F.col("quantity") != 0,
                   F.col("sales_amount").cast("double") / F.col("quantity").cast("double"))
     # Names join the finished totals: they would widen every shuffled line.
-    per_product = (dated(fact).groupBy("product_key")
-                   .agg(F.max("order_date").alias("last_order"),
-                        months_crossed(F.min("order_date"), F.max("order_date")).alias("lifespan"),
-                        F.count_distinct("order_number").alias("total_order"),
-                        F.count_distinct("customer_key").alias("unique_customer"),
-                        F.sum("sales_amount").cast("long").alias("total_sales"),
-                        F.sum("quantity").cast("long").alias("total_quantity_sold"),
-                        # Decimals add up to the same sum in any order, doubles do not.
-                        F.round(F.avg(unit.cast("decimal(28,10)")).cast("double"), 1).alias("avg_selling_price")))
+    per_product = _totals_per_key(
+        dated(fact), "product_key",
+        [F.max("order_date").alias("last_order"),
+         months_crossed(F.min("order_date"), F.max("order_date")).alias("lifespan"),
+         F.sum("sales_amount").cast("long").alias("total_sales"),
+         F.sum("quantity").cast("long").alias("total_quantity_sold"),
+         # Decimals add up to the same sum in any order, doubles do not.
+         F.round(F.avg(unit.cast("decimal(28,10)")).cast("double"), 1).alias("avg_selling_price")],
+        {"total_order": "order_number", "unique_customer": "customer_key"}, written)
     return attach_products(per_product, products, ("product_name", "category", "subcategory")).select(
         "product_key", "product_name", "category", "subcategory", "last_order",
         months_crossed("last_order", day).alias("recency"),
