refresh_reports: count orders and products per customer in separate passes

Symptom: Refreshing the reports spills to disk in the customer report.
Evidence: At ten times the sf0.1 tables with 1.2 GB of heap for six tasks, the customer report spilled 262 MB. One aggregation held each line twice, each time with room for all totals.
Fix: The customer report counts orders and products in passes of their own over the written fact, as the product report does.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2643 -> 2130 s, shuffle 10.06 -> 8.56 GB, spill 2.22 -> 0.00 GB, read 4.58 -> 5.32 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 885 -> 738 MB; at 6 GB of input CPU 11016 -> 8704 s, shuffle 65.90 -> 53.24 GB, spill 16.63 -> 0.00 GB, read 28.99 -> 34.30 GB, longest task 53 -> 13 s, peak JVM execution memory of a task 1879 -> 805 MB; with hot keys, at 1 GB of input CPU 2338 -> 1843 s, shuffle 9.26 -> 8.11 GB, spill 1.81 -> 0.25 GB, read 4.52 -> 5.20 GB, longest task 62 -> 40 s, peak JVM execution memory of a task 1211 -> 941 MB.

@@ -96,7 +96,7 @@ def refresh_reports(warehouse: Warehouse, as_of: dt.date | str | None = None,
     """Materialise the customer and product reports and the dashboard tables."""
     g = warehouse.tables("gold", GOLD_RELATIONS)
     audit = refresh_tables(warehouse, "gold", {
-        "report_customers": reports.report_customers(g["fact_sales"], g["dim_customers"], as_of),
+        "report_customers": reports.report_customers(g["fact_sales"], g["dim_customers"], as_of, written=True),
         "report_products": reports.report_products(g["fact_sales"], g["dim_products"], as_of, written=True),
     }, concurrent=True)
     customer_report = warehouse.table("gold", "report_customers")

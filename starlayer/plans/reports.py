@@ -49,18 +49,20 @@ def _totals_per_key(lines: DataFrame, key: str, totals: list[Column], distinct:
     return parts.groupBy(key).agg(*[F.max(c).alias(c) for c in parts.columns if c != key])
 
 
-def report_customers(fact: DataFrame, customers: DataFrame,
-                     as_of: dt.date | str | None = None) -> DataFrame:
+def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date | str | None = None,
+                     written: bool = False) -> DataFrame:
     """Per customer: orders, spend, quantity, products, recency, lifespan, age
-    band, segment, average order value and average monthly spend."""
+    band, segment, average order value and average monthly spend.
+
+    ``written`` says that ``fact`` is read from a table (see ``_totals_per_key``).
+    """
     day = F.lit(as_date(as_of))
     # Names join the finished totals: they would widen every shuffled line.
-    per_key = (dated(fact).groupBy("customer_key")
-               .agg(F.count_distinct("order_number").alias("total_order"),
-                    F.sum("sales_amount").alias("total_sales"),
-                    F.sum("quantity").alias("total_quantity"),
-                    F.count_distinct("product_key").alias("total_products"),
-                    F.min("order_date").alias("_first"), F.max("order_date").alias("_last")))
+    per_key = _totals_per_key(
+        dated(fact), "customer_key",
+        [F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
+         F.min("order_date").alias("_first"), F.max("order_date").alias("_last")],
+        {"total_order": "order_number", "total_products": "product_key"}, written)
     named = attach_customers(per_key, customers, ("customer_id", "customer_number", "first_name", "last_name", "birthdate"))
     # A customer id with several dimension rows has each of its lines once per row: amounts add up,
     # while orders and products are the same ones for every row.

@@ -32,7 +32,7 @@ def report_inputs(spark, request):
 
 def test_reports_over_a_written_fact_are_the_same(report_inputs):
     fact, customers, products = report_inputs
-    for report, dimension in ((reports.report_products, products),):
+    for report, dimension in ((reports.report_customers, customers), (reports.report_products, products)):
         written, computed = report(fact, dimension, written=True), report(fact, dimension)
         assert written.dtypes == computed.dtypes
         assert as_bag(written.collect()) == as_bag(computed.collect())
@@ -40,6 +40,6 @@ def test_reports_over_a_written_fact_are_the_same(report_inputs):
 
 def test_reports_over_a_written_fact_hold_no_line_twice(report_inputs):
     fact, customers, products = report_inputs
-    for report, dimension in ((reports.report_products, products),):
+    for report, dimension in ((reports.report_customers, customers), (reports.report_products, products)):
         plan = report(fact, dimension, written=True)._jdf.queryExecution().optimizedPlan().toString()
         assert "Aggregate" in plan and "Expand [" not in plan
