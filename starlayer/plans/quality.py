@@ -57,10 +57,15 @@ def check_product_dates(products: DataFrame) -> DataFrame:
             .select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt"))
 
 
+def sales_dates_disordered():
+    """Condition: the line is ordered after it ships or after it falls due."""
+    order = F.col("sls_order_dt")
+    return (order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt"))
+
+
 def check_sales_dates(sales: DataFrame) -> DataFrame:
     """Sales lines ordered after they ship or after they fall due."""
-    order = F.col("sls_order_dt")
-    return sales.filter((order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt")))
+    return sales.filter(sales_dates_disordered())
 
 
 def raw_due_date_invalid(due: str = "sls_due_dt"):
@@ -89,6 +94,13 @@ def check_sales_equation(sales: DataFrame) -> DataFrame:
     return sales.filter(sales_equation_broken()).select("sls_sales", "sls_quantity", "sls_price").distinct()
 
 
+def suspect_sales(sales: DataFrame) -> DataFrame:
+    """The lines that break a rule on dates or amounts, written once for the checks of those rules."""
+    path = fresh_dir(sales.sparkSession, "suspect-sales")
+    sales.filter(sales_dates_disordered() | sales_equation_broken()).write.parquet(path)
+    return sales.sparkSession.read.schema(sales.schema).parquet(path)
+
+
 def check_birthdates(demographics: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Distinct birthdates before the earliest plausible one or after ``as_of``."""
     b = F.col("bdate")
@@ -173,8 +185,12 @@ def profile_code_values(silver: dict[str, DataFrame]) -> DataFrame:
 
 def quality_checks(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], star: Star,
                    as_of: dt.date | str | None = None) -> list[tuple[str, str, DataFrame]]:
-    """Every check as (check name, inspected table, violating rows), in run order."""
+    """Every check as (check name, inspected table, violating rows), in run order.
+
+    Silver sales are read once for all rules on their lines.
+    """
     s = silver
+    sales = suspect_sales(s["crm_sales_details"])
     return [
         ("check_customer_ids", "silver.crm_cust_info", check_customer_ids(s["crm_cust_info"])),
         ("check_product_ids", "silver.crm_prd_info", check_product_ids(s["crm_prd_info"])),
@@ -182,11 +198,10 @@ def quality_checks(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], s
          check_untrimmed_text(s["crm_cust_info"], s["crm_prd_info"], s["erp_px_category"])),
         ("check_product_cost", "silver.crm_prd_info", check_product_cost(s["crm_prd_info"])),
         ("check_product_dates", "silver.crm_prd_info", check_product_dates(s["crm_prd_info"])),
-        ("check_sales_dates", "silver.crm_sales_details", check_sales_dates(s["crm_sales_details"])),
+        ("check_sales_dates", "silver.crm_sales_details", check_sales_dates(sales)),
         ("check_raw_due_dates", "bronze.crm_sales_details",
          check_raw_due_dates(bronze["crm_sales_details"])),
-        ("check_sales_equation", "silver.crm_sales_details",
-         check_sales_equation(s["crm_sales_details"])),
+        ("check_sales_equation", "silver.crm_sales_details", check_sales_equation(sales)),
         ("check_birthdates", "silver.erp_cust_info", check_birthdates(s["erp_cust_info"], as_of)),
         ("check_dimension_keys", "gold.dim_customers",
          check_dimension_keys(star.dim_customers, star.dim_products)),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from starlayer import jobs
 from starlayer.plans import quality
 
 d = dt.date
@@ -34,6 +35,23 @@ def test_sales_checks(spark):
     assert [tuple(r) for r in quality.check_sales_equation(sales).collect()] == [(10, 2, 10)]
 
 
+def test_rules_on_sales_lines_share_one_pass(spark, small, monkeypatch):
+    schema = ("sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, "
+              "sls_due_dt date, sls_sales bigint, sls_quantity int, sls_price bigint")
+    late, broken = ("A", "p", 1, d(2020, 1, 5), d(2020, 1, 4), None, 20, 2, 10), ("B", None, None, None, None, None, None, 2, 10)
+    good = ("C", "p", 1, d(2020, 1, 5), d(2020, 1, 6), d(2020, 1, 9), 20, 2, 10)
+    bronze, silver = jobs.bronze(spark, small), jobs.silver_tables(spark, small)
+    silver["crm_sales_details"] = spark.createDataFrame([late, late, broken, broken, good, good], schema)
+    given = []
+    for name in ("check_sales_dates", "check_sales_equation"):
+        check = getattr(quality, name)
+        monkeypatch.setattr(quality, name, lambda sales, check=check: given.append(sales) or check(sales))
+    found = {name: rows for name, _, rows in quality.quality_checks(bronze, silver, jobs.gold(spark, small))}
+    assert [tuple(r) for r in found["check_sales_dates"].collect()] == [late, late]
+    assert [tuple(r) for r in found["check_sales_equation"].collect()] == [(None, 2, 10)]
+    assert [sales.count() for sales in given] == [4, 4]  # the good lines are not read again
+
+
 def test_raw_due_dates(spark):
     raw = spark.createDataFrame([(0,), (12345,), (20990101,), (20110230,), (None,), (20200101,)], "sls_due_dt int")
     got = [r[0] for r in quality.check_raw_due_dates(raw).collect()]
